@@ -165,43 +165,51 @@ def initial_ranks(graph: RankGraph) -> DataFrame:
     )
 
 
-def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """(src, dst, contribution) per distinct pair: rank(src) / degree(src) * copies."""
-    sender = ranks.filter(F.col("degree") > 0).select(
+def _sender_rows(ranks: DataFrame, with_base: bool) -> DataFrame:
+    """Rank rows keyed for the join: one per bucket of a source, plus a base row (bucket -1)."""
+    sending = F.when(F.col("degree") > 0, F.sequence(F.lit(0), F.col("buckets") - 1)).otherwise(
+        F.array().cast("array<int>")
+    )
+    if with_base:
+        sending = F.concat(F.array(F.lit(-1)), sending)
+    return ranks.select(
         F.col("id").alias("src"),
         F.col("rank").alias("sender_rank"),
-        F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"),
+        F.col("degree").alias("sender_degree"),
+        F.col("buckets").alias("sender_buckets"),
+        F.explode(sending).alias("bucket"),
     )
-    return graph.links.join(sender, ["src", "bucket"]).select(
+
+
+def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
+    """(src, dst, contribution) per distinct pair: rank(src) / degree(src) * copies."""
+    return graph.links.join(_sender_rows(ranks, False), ["src", "bucket"]).select(
         "src",
         "dst",
         (F.col("sender_rank") / F.col("degree") * F.col("copies")).alias("contribution"),
     )
 
 
-def incoming_sums(graph: RankGraph, ranks: DataFrame, all_vertices: bool) -> DataFrame:
-    """Sum of contributions per destination.
+def incoming_sums(graph: RankGraph, ranks: DataFrame) -> DataFrame:
+    """Sum of contributions per vertex, with a row for every vertex of ``ranks``.
 
-    With ``all_vertices`` every vertex of ``ranks`` also sends itself a zero
-    contribution carrying its current rank (``previous``), so the same
-    aggregation yields a row for every vertex and its rank before the round.
+    Each rank row is read once: its bucket rows meet the links in one outer
+    join, and its base row (bucket -1, which matches no link) passes through
+    the same join carrying the vertex's rank before the round (``previous``)
+    and a zero contribution. One grouped sum then gives every vertex its
+    incoming rank, its degree and bucket count, and its previous rank.
     """
-    sent = contributions(graph, ranks).select(
-        F.col("dst").alias("id"),
-        "contribution",
-        F.lit(None).cast("bigint").alias("degree"),
-        F.lit(None).cast("int").alias("buckets"),
-        F.lit(None).cast("double").alias("previous"),
+    joined = _sender_rows(ranks, True).join(graph.links, ["src", "bucket"], "left")
+    base = F.col("bucket") < 0
+    sent = joined.filter(base | F.col("dst").isNotNull()).select(
+        F.when(base, F.col("src")).otherwise(F.col("dst")).alias("id"),
+        F.when(base, F.lit(0.0))
+        .otherwise(F.col("sender_rank") / F.col("degree") * F.col("copies"))
+        .alias("contribution"),
+        F.when(base, F.col("sender_degree")).alias("degree"),
+        F.when(base, F.col("sender_buckets")).alias("buckets"),
+        F.when(base, F.col("sender_rank")).alias("previous"),
     )
-    if all_vertices:
-        base = ranks.select(
-            "id",
-            F.lit(0.0).alias("contribution"),
-            "degree",
-            "buckets",
-            F.col("rank").alias("previous"),
-        )
-        sent = base.unionByName(sent)
     return sent.groupBy("id").agg(
         F.sum("contribution").alias("incoming"),
         F.max("degree").alias("degree"),
@@ -215,7 +223,7 @@ def rank_step(graph: RankGraph, ranks: DataFrame, damping: float = DEFAULT_DAMPI
 
     ``moved`` is how far the vertex's rank moved in this round.
     """
-    sums = incoming_sums(graph, ranks, all_vertices=True)
+    sums = incoming_sums(graph, ranks)
     rank = damped(F.col("incoming"), damping)
     return sums.select(
         "id",

@@ -488,15 +488,17 @@ _VALID_LINE = r"""len(regexp_extract_all(line, '[^ \t\n\r\f]+')) >= 2
   AND regexp_matches(regexp_extract_all(line, '[^ \t\n\r\f]+')[2], '^[+-]?[0-9]+$')
   AND TRY_CAST(regexp_extract_all(line, '[^ \t\n\r\f]+')[2] AS BIGINT) IS NOT NULL"""
 
-DELIVERIES_CTE = """d AS (SELECT import_id, max(source) AS source, max(sent_at) AS sent_at,
-  min(received_at) AS received_at, max(line) AS line, count(*) AS arrivals
+DELIVERIES_CTE = """d AS (SELECT import_id, arg_min_null(source, received_at) AS source,
+  arg_min_null(sent_at, received_at) AS sent_at, min(received_at) AS received_at,
+  arg_min_null(line, received_at) AS line, count(*) AS arrivals
   FROM follow_imports GROUP BY import_id)"""
 
-IMPORT_SOURCE_SUMMARY_SQL = _with(DELIVERIES_CTE) + f"""SELECT source, sum(arrivals)::BIGINT AS rows,
-  count(*) AS deliveries, (sum(arrivals) - count(*))::BIGINT AS repeats,
-  count(*) FILTER (WHERE line IS NOT NULL AND {_VALID_LINE}) AS accepted,
-  count(*) FILTER (WHERE NOT (line IS NOT NULL AND {_VALID_LINE})) AS rejected
-FROM d GROUP BY source"""
+IMPORT_SOURCE_SUMMARY_SQL = _with(DELIVERIES_CTE) + f"""SELECT s.source, sum(s.arrivals)::BIGINT AS rows,
+  count(*) AS deliveries, (sum(s.arrivals) - count(*))::BIGINT AS repeats,
+  count(*) FILTER (WHERE d.line IS NOT NULL AND {_VALID_LINE.replace("line", "d.line")}) AS accepted,
+  count(*) FILTER (WHERE NOT (d.line IS NOT NULL AND {_VALID_LINE.replace("line", "d.line")})) AS rejected
+FROM (SELECT source, import_id, count(*) AS arrivals FROM follow_imports GROUP BY source, import_id) s
+JOIN d USING (import_id) GROUP BY s.source"""
 
 
 def import_source_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -504,6 +506,24 @@ def import_source_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return imports.source_summary(read_table(spark, tables_dir, "follow_imports"))
 
 
+REASONS_CTE = r"""t AS (SELECT *, regexp_extract_all(line, '[^ \t\n\r\f]+') AS f FROM d),
+r AS (SELECT *, CASE
+    WHEN line IS NULL THEN 'null_line'
+    WHEN len(f) < 2 THEN 'too_few_fields'
+    WHEN NOT regexp_matches(f[1], '^[+-]?[0-9]+$') THEN 'not_an_integer'
+    WHEN TRY_CAST(f[1] AS BIGINT) IS NULL THEN 'out_of_range'
+    WHEN NOT regexp_matches(f[2], '^[+-]?[0-9]+$') THEN 'not_an_integer'
+    WHEN TRY_CAST(f[2] AS BIGINT) IS NULL THEN 'out_of_range' END AS reason FROM t)"""
+
+IMPORT_LINE_REJECTS_SQL = _with(DELIVERIES_CTE, REASONS_CTE) + (
+    "SELECT import_id, source, received_at, line, reason FROM r WHERE reason IS NOT NULL"
+)
+
+INGEST_FOLLOW_IMPORTS_SQL = _with(DELIVERIES_CTE, REASONS_CTE) + """SELECT import_id, source, sent_at,
+  received_at, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS follower_id
+FROM r WHERE reason IS NULL"""
+
+
 def import_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every uploaded line that cannot be loaded, once per delivery, with the reason."""
     return imports.rejected_imports(read_table(spark, tables_dir, "follow_imports"))
