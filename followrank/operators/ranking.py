@@ -59,6 +59,12 @@ DEFAULT_ROUNDS = 3
 # source is split into more buckets.
 DEFAULT_HOT_CHUNK = 1 << 17
 
+# Bucket of the base link that carries each vertex's own row through a round.
+BASE_BUCKET = -1
+
+# Optional join strategy hint for the rank rows (for example "shuffle_hash").
+SENDER_JOIN_HINT = None
+
 # Runs longer than this persist the links and checkpoint ranks periodically.
 LAZY_ROUNDS = 5
 CHECKPOINT_EVERY = 5
@@ -132,7 +138,7 @@ def prepare_graph(edges: DataFrame, hot_chunk: int = DEFAULT_HOT_CHUNK) -> RankG
     sources = vertex_table.filter(F.col("degree") > 0).select(
         F.col("id").alias("src"), "degree", "buckets"
     )
-    links = pairs.join(sources, "src").select(
+    pair_links = pairs.join(sources, "src").select(
         "src",
         F.when(F.col("buckets") > 1, F.pmod(F.xxhash64("dst"), F.col("buckets")))
         .otherwise(F.lit(0))
@@ -142,13 +148,28 @@ def prepare_graph(edges: DataFrame, hot_chunk: int = DEFAULT_HOT_CHUNK) -> RankG
         "copies",
         "degree",
     )
-    return RankGraph(links=links, vertex_table=vertex_table)
+    # One base link per vertex (bucket -1, to itself) carries the vertex's own
+    # row through the same join as its real links.
+    base_links = vertex_table.select(
+        F.col("id").alias("src"),
+        F.lit(BASE_BUCKET).alias("bucket"),
+        F.col("id").alias("dst"),
+        F.lit(0).cast("bigint").alias("copies"),
+        "degree",
+    )
+    return RankGraph(links=pair_links.unionByName(base_links), vertex_table=vertex_table)
 
 
 def cache_graph(graph: RankGraph, partitions: int) -> RankGraph:
-    """Persist the links partitioned by the join key, so rounds reuse them unshuffled."""
-    links = graph.links.repartition(partitions, "src", "bucket").persist(
-        StorageLevel.MEMORY_AND_DISK
+    """Persist the links partitioned and sorted by the join key.
+
+    Every round then joins against them without shuffling or sorting them
+    again; only the rank rows move.
+    """
+    links = (
+        graph.links.repartition(partitions, "src", "bucket")
+        .sortWithinPartitions("src", "bucket")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     vertex_table = graph.vertex_table.persist(StorageLevel.MEMORY_AND_DISK)
     return RankGraph(links=links, vertex_table=vertex_table, cached=True)
@@ -166,19 +187,19 @@ def initial_ranks(graph: RankGraph) -> DataFrame:
 
 
 def _sender_rows(ranks: DataFrame, with_base: bool) -> DataFrame:
-    """Rank rows keyed for the join: one per bucket of a source, plus a base row (bucket -1)."""
+    """Rank rows keyed for the join: one per bucket of a source, plus a base row."""
     sending = F.when(F.col("degree") > 0, F.sequence(F.lit(0), F.col("buckets") - 1)).otherwise(
         F.array().cast("array<int>")
     )
     if with_base:
-        sending = F.concat(F.array(F.lit(-1)), sending)
-    return ranks.select(
+        sending = F.concat(F.array(F.lit(BASE_BUCKET)), sending)
+    rows = ranks.select(
         F.col("id").alias("src"),
         F.col("rank").alias("sender_rank"),
-        F.col("degree").alias("sender_degree"),
         F.col("buckets").alias("sender_buckets"),
         F.explode(sending).alias("bucket"),
     )
+    return rows.hint(SENDER_JOIN_HINT) if SENDER_JOIN_HINT else rows
 
 
 def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
@@ -193,20 +214,20 @@ def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
 def incoming_sums(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """Sum of contributions per vertex, with a row for every vertex of ``ranks``.
 
-    Each rank row is read once: its bucket rows meet the links in one outer
-    join, and its base row (bucket -1, which matches no link) passes through
-    the same join carrying the vertex's rank before the round (``previous``)
-    and a zero contribution. One grouped sum then gives every vertex its
-    incoming rank, its degree and bucket count, and its previous rank.
+    Each rank row is read once: its bucket rows meet its links, and its base
+    row meets its base link, in one join. The base row carries a zero
+    contribution, the vertex's degree and bucket count and its rank before
+    the round (``previous``), so one grouped sum gives every vertex all it
+    needs for the next round without another join.
     """
-    joined = _sender_rows(ranks, True).join(graph.links, ["src", "bucket"], "left")
-    base = F.col("bucket") < 0
-    sent = joined.filter(base | F.col("dst").isNotNull()).select(
-        F.when(base, F.col("src")).otherwise(F.col("dst")).alias("id"),
+    joined = graph.links.join(_sender_rows(ranks, True), ["src", "bucket"])
+    base = F.col("bucket") == BASE_BUCKET
+    sent = joined.select(
+        F.col("dst").alias("id"),
         F.when(base, F.lit(0.0))
         .otherwise(F.col("sender_rank") / F.col("degree") * F.col("copies"))
         .alias("contribution"),
-        F.when(base, F.col("sender_degree")).alias("degree"),
+        F.when(base, F.col("degree")).alias("degree"),
         F.when(base, F.col("sender_buckets")).alias("buckets"),
         F.when(base, F.col("sender_rank")).alias("previous"),
     )
@@ -235,8 +256,17 @@ def rank_step(graph: RankGraph, ranks: DataFrame, damping: float = DEFAULT_DAMPI
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a frame that reads it.
+
+    The frame is persisted first: writing a reliable checkpoint runs a second
+    job over the same lineage, which then reads the cached blocks instead of
+    recomputing every round since the last checkpoint.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved
 
 
 def rank_rounds(
