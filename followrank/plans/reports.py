@@ -17,12 +17,17 @@ from followrank.sources.tables import read_follow_edges, read_follows, read_tabl
 # ---------------------------------------------------------------------------
 # Reference SQL building blocks.
 
-EDGES_CTE = """e AS (SELECT follower_id AS src, user_id AS dst FROM follows),
+def edges_cte(table: str = "follows") -> str:
+    """CTEs ``e`` (edges), ``v`` (vertices), ``deg`` (out-degrees) and ``w`` (edges with degree)."""
+    return f"""e AS (SELECT follower_id AS src, user_id AS dst FROM {table}),
 v AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
 deg AS (SELECT v.id, count(e.dst) AS degree FROM v LEFT JOIN e ON e.src = v.id GROUP BY v.id),
 w AS (SELECT e.src, e.dst, deg.degree FROM e JOIN deg ON deg.id = e.src)"""
 
 
+EDGES_CTE = edges_cte()
+
+
 def rounds_sql(rounds: int, damping: float = 0.85, prefix: str = "r") -> str:
     """CTEs ``r0`` .. ``r<rounds>`` computing the ranks of each round in SQL."""
     d = repr(float(damping))
@@ -534,3 +539,13 @@ UNION ALL
 SELECT CAST(regexp_extract_all(line, '[^ \t\n\r\f]+')[1] AS BIGINT),
        CAST(regexp_extract_all(line, '[^ \t\n\r\f]+')[2] AS BIGINT)
 FROM d WHERE line IS NOT NULL AND {_VALID_LINE}"""
+
+
+MERGED_PAGERANK_SQL = _with(
+    DELIVERIES_CTE,
+    REASONS_CTE,
+    """merged AS (SELECT user_id, follower_id FROM follows UNION ALL
+  SELECT CAST(f[1] AS BIGINT), CAST(f[2] AS BIGINT) FROM r WHERE reason IS NULL)""",
+    edges_cte("merged"),
+    rounds_sql(3),
+) + "SELECT id, rank FROM r3"

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followrank.operators import imports, ranking, state, topk
+from followrank.operators.graph import follow_edges
+from followrank.operators.incremental import update_ranks
 from followrank.plans import jobs
 from followrank.session import work_dir
 from followrank.sources import fs
@@ -162,3 +164,21 @@ def snapshot_orphan_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of a saved snapshot: lines, entries, dangling, orphans, total rank, longest list."""
     return state.state_profile(_snapshot_table(spark, tables_dir))
+
+
+def incremental_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks after three rounds over follows plus accepted imports, updated from a saved run.
+
+    The run over ``follows`` alone is saved first as its per-round history;
+    the update then recomputes only the users the new edges can reach in
+    each round (see :mod:`followrank.operators.incremental`).
+    """
+    root = work_dir(spark, "incremental")
+    old_edges = read_follow_edges(spark, tables_dir)
+    ranking.pagerank_history(old_edges, 3, 0.85).select("iteration", "id", "rank").write.parquet(
+        f"{root}/history"
+    )
+    history = spark.read.parquet(f"{root}/history")
+    accepted = imports.accepted_imports(read_table(spark, tables_dir, "follow_imports"))
+    new_edges = follow_edges(accepted.select("user_id", "follower_id"))
+    return update_ranks(history, old_edges, new_edges, 3, 0.85).select("id", "rank")

@@ -48,6 +48,7 @@ CASES = {
     "merged_follows": (saved.merged_follows, reports.MERGED_FOLLOWS_SQL),
     "rank_state_sink": (saved.rank_state_sink, saved.RANK_STATE_SINK_SQL),
     "top_ranks_sink": (saved.top_ranks_sink, reports.TOP_RANKS_SQL),
+    "incremental_pagerank": (saved.incremental_pagerank, reports.MERGED_PAGERANK_SQL),
 }
 
 TABLES = ["follows", "follow_lines", "follow_imports", "rank_state_lines"]
