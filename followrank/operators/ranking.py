@@ -50,7 +50,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followrank.operators.graph import pair_counts
-from followrank.session import checkpoint_root
+from followrank.session import reliable_checkpoint
 
 DEFAULT_DAMPING = 0.85
 DEFAULT_ROUNDS = 3
@@ -255,20 +255,6 @@ def rank_step(graph: RankGraph, ranks: DataFrame, damping: float = DEFAULT_DAMPI
     )
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return a frame that reads it.
-
-    The frame is persisted first: writing a reliable checkpoint runs a second
-    job over the same lineage, which then reads the cached blocks instead of
-    recomputing every round since the last checkpoint.
-    """
-    checkpoint_root(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return saved
-
-
 def rank_rounds(
     graph: RankGraph,
     rounds: int,
@@ -287,7 +273,7 @@ def rank_rounds(
     for t in range(1, rounds + 1):
         ranks = rank_step(graph, ranks, damping)
         if checkpoint_every and t % checkpoint_every == 0 and t < rounds:
-            ranks = _checkpoint(ranks)
+            ranks = reliable_checkpoint(ranks)
         yield t, ranks
 
 
@@ -312,7 +298,7 @@ def pagerank_state(
         final = ranks
     final = final.select("id", "rank", "degree")
     if graph.cached:
-        final = _checkpoint(final)
+        final = reliable_checkpoint(final)
         graph.release()
     return final
 
@@ -389,12 +375,12 @@ def pagerank_converged(
                 break
         if result is None:
             done += len(frames)
-            start = _checkpoint(frames[-1])
+            start = reliable_checkpoint(frames[-1])
         keep = result
         for frame in frames:
             if frame is not keep:
                 frame.unpersist()
-    final = _checkpoint(result.select("id", "rank", F.lit(done).cast("int").alias("rounds")))
+    final = reliable_checkpoint(result.select("id", "rank", F.lit(done).cast("int").alias("rounds")))
     result.unpersist()
     graph.release()
     return final

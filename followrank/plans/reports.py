@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followrank.operators import approx, graph, imports, profile, ranking, state, topk
+from followrank.session import reliable_checkpoint
 from followrank.sources.tables import read_follow_edges, read_follows, read_table
 
 # ---------------------------------------------------------------------------
@@ -475,7 +476,9 @@ RANK_QUANTILES_SQL = RANK_QUANTILES_SQL.replace("\n,\nqs", ",\nqs")
 def rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact nearest-rank quantiles (0.5, 0.9, 0.99, 0.999) of the round-3 ranks."""
     ranks = ranking.pagerank(read_follow_edges(spark, tables_dir), 3, 0.85)
-    return profile.exact_quantiles(ranks, "rank")
+    # The ranks are read several times (sampled for range boundaries, counted,
+    # numbered): materialise them once.
+    return profile.exact_quantiles(reliable_checkpoint(ranks), "rank")
 
 
 def approx_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,3 +47,18 @@ def work_dir(spark: SparkSession, label: str) -> str:
     """
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/followrank-work/{label}-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a frame that reads it.
+
+    This cuts the lineage, so a lost executor never recomputes further back
+    than the checkpoint. The frame is persisted first: writing a reliable
+    checkpoint runs a second job over the same lineage, which then reads the
+    cached blocks instead of recomputing everything.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved
