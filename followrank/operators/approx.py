@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from followrank.session import reliable_checkpoint
+
 DEFAULT_COUNTERS = 2000
 
 
@@ -72,8 +74,8 @@ def heavy_hitters(
     )
     merged = summaries.groupBy("key").agg(F.sum("c").alias("c"))
     # The merged summary holds at most counters + 1 rows per scan task, so it
-    # is small; keep it while two single numbers are taken from it.
-    merged = merged.persist()
+    # is small; save it once, then take two single numbers from it.
+    merged = reliable_checkpoint(merged)
     rows = merged.filter(F.col("key").isNull()).select("c").first()
     rows = int(rows["c"]) if rows is not None and rows["c"] is not None else 0
     candidates = merged.filter(F.col("key").isNotNull())

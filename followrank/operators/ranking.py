@@ -27,17 +27,19 @@ single account follows a third of the graph.
 Each round is then: rank rows (one per vertex, plus one per extra bucket)
 shuffle to the link partitions, each link emits ``rank / degree * copies``
 to its destination, and a grouped sum with map-side partial aggregation
-shuffles at most one row per destination per map task. A vertex row with a
-zero contribution rides along in the same aggregation, so every vertex gets
-its new rank without a join, and an unpopular vertex gets exactly
-``1.0 - d``. A heavily followed user therefore costs one partial sum per
-map task, not one row per follower.
+shuffles at most one row per destination per map task. Every vertex also
+has a base link to itself (bucket -1) that carries its own row, with a zero
+contribution, through the same join and aggregation, so every vertex gets
+its new rank without a second join and each round reads the previous
+ranks exactly once; an unpopular vertex gets exactly ``1.0 - d``. A
+heavily followed user therefore costs one partial sum per map task, not one
+row per follower.
 
 Within one query plan the link exchange is identical in every round and is
-reused. For long runs the links are persisted, partitioned by the join key,
-and the rank frame is checkpointed to the shared checkpoint folder every
-few rounds, which bounds both the plan and the recomputation after an
-executor loss.
+reused. For long runs the links are persisted, partitioned and sorted by
+the join key, so rounds neither shuffle nor sort them, and the rank frame
+is checkpointed to the shared checkpoint folder every few rounds, which
+bounds both the plan and the recomputation after an executor loss.
 """
 
 from __future__ import annotations

@@ -197,3 +197,28 @@ def test_partitioning_does_not_change_ranks(spark):
 def test_adjacency_lists_keep_repeats_sorted(spark):
     got = {r["id"]: r["followings"] for r in graph.adjacency_lists(edges(spark, MIXED)).collect()}
     assert got == {1: [2, 3], 2: [3], 3: [1], 4: [3, 3, 5, 6], 5: [5, 6], 6: [], 7: [1]}
+
+
+def test_hub_graph_with_hot_follower_and_copied_pair(spark):
+    # A skewed graph made up for the test: user 0 is followed by every user,
+    # user 1 follows every user, and the pair (2 follows 3) is recorded as
+    # often as all other rows together.
+    n = 600
+    pairs = [(0, u) for u in range(1, n)] + [(u, 1) for u in range(2, n)] + [(3, 2)] * (2 * n)
+    e = follow_edges(edges_frame(spark, pairs).repartition(8))
+    graph = ranking.prepare_graph(e, hot_chunk=50)
+    spread = (
+        graph.links.filter((F.col("src") == 1) & (F.col("bucket") >= 0))
+        .groupBy("bucket")
+        .count()
+        .collect()
+    )
+    assert len(spread) == 12
+    assert max(r["count"] for r in spread) < n // 4
+    got = ranks_of(ranking.pagerank(e, 3, hot_chunk=50))
+    exact = exact_pagerank(pairs)
+    assert set(got) == set(exact)
+    for v, value in exact.items():
+        assert got[v] == pytest.approx(float(value), rel=1e-12)
+    top = topk.top_ranks(ranking.pagerank(e, 3, hot_chunk=50), 2).collect()
+    assert top[0]["id"] == 0
