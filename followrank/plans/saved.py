@@ -21,6 +21,7 @@ from followrank.sources.snapshots import (
     DEFAULT_PARTITIONS,
     parse_state_lines,
     read_ranks,
+    write_legacy_state,
     write_state,
     write_top_ranks,
 )
@@ -182,3 +183,19 @@ def incremental_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = imports.accepted_imports(read_table(spark, tables_dir, "follow_imports"))
     new_edges = follow_edges(accepted.select("user_id", "follower_id"))
     return update_ranks(history, old_edges, new_edges, 3, 0.85).select("id", "rank")
+
+
+def legacy_layout_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The round-0 state of follows saved in the classic ``part-r-NNNNN`` layout, read back.
+
+    Returns (file_name, line): every line with the name of the file holding it.
+    """
+    root = work_dir(spark, "legacy-snapshot")
+    staging = f"{root}/staging"
+    target = f"{root}/iteration-0"
+    s0 = state.initial_state_from_edges(read_follow_edges(spark, tables_dir))
+    write_legacy_state(s0, target, staging)
+    fs.remove_own_folder(spark, staging)
+    return spark.read.text(target).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
+    )

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from followrank.sources import fs
 from followrank.functions.text import (
     decode_id_list,
     fail_unless,
@@ -120,3 +121,56 @@ def write_top_ranks(top: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .text(path)
     )
+
+
+def hadoop_partition(id_col: str, partitions: int) -> F.Column:
+    """The reducer a 64-bit id goes to under Hadoop's default hash partitioner.
+
+    The key's hash is its low 32 bits XOR its high 32 bits; the sign bit is
+    cleared and the result taken modulo the reducer count.
+    """
+    x = F.col(id_col)
+    folded = x.bitwiseXOR(F.shiftrightunsigned(x, 32))
+    return (folded.bitwiseAND(F.lit(0x7FFFFFFF)) % F.lit(partitions)).cast("int")
+
+
+def legacy_file_name(part: int) -> str:
+    """Name of reducer ``part``'s output file: ``part-r-00000`` and so on."""
+    return f"part-r-{part:05d}"
+
+
+def write_legacy_state(
+    state: DataFrame, path: str, staging: str, partitions: int = DEFAULT_PARTITIONS
+) -> None:
+    """Save a state frame in the classic reducer layout: ``part-r-NNNNN`` files.
+
+    Each id goes to the file its Hadoop hash partition names, files are
+    sorted by id, every one of the ``partitions`` files exists (empty when
+    no id falls in it), and a ``_SUCCESS`` marker is written last. Lists are
+    written in ascending order. Spark writes one file per partition under
+    ``staging`` (a folder the caller creates for this call and may remove
+    afterwards); the files are then moved into place. ``path`` must not
+    exist yet.
+    """
+    spark = state.sparkSession
+    if fs.exists(spark, path):
+        raise FileExistsError(f"{path} exists; legacy snapshots are written to a new folder")
+    (
+        state.withColumn("part", hadoop_partition("id", partitions))
+        .repartition(partitions, "part")
+        .sortWithinPartitions("part", "id")
+        .select("part", format_state_line("id", "rank", "followings").alias("value"))
+        .write.partitionBy("part")
+        .text(staging)
+    )
+    fs.make_dirs(spark, path)
+    for part in range(partitions):
+        written = [f for f in fs.files_in(spark, f"{staging}/part={part}") if "/part-" in f]
+        target = f"{path.rstrip('/')}/{legacy_file_name(part)}"
+        if len(written) > 1:
+            raise RuntimeError(f"partition {part} was written as {len(written)} files")
+        if written:
+            fs.rename(spark, written[0], target)
+        else:
+            fs.write_text_file(spark, target, "")
+    fs.write_text_file(spark, f"{path.rstrip('/')}/_SUCCESS", "")

@@ -149,3 +149,27 @@ def test_result_file_is_one_file_best_first(spark, tmp_path):
     # A second write replaces the first.
     write_top_ranks(top.limit(0), target)
     assert read_ranks(spark, target).count() == 0
+
+
+def _hadoop_part(key: int, parts: int) -> int:
+    folded = (key ^ ((key % (1 << 64)) >> 32)) & 0xFFFFFFFF
+    return (folded & 0x7FFFFFFF) % parts
+
+
+def test_legacy_layout_places_ids_like_the_hash_partitioner(spark, tmp_path):
+    from followrank.sources.snapshots import write_legacy_state
+
+    ids = [0, 1, 7, 16, -1, -9223372036854775808, 9223372036854775807, 4294967296, 123456789012]
+    frame = spark.createDataFrame(
+        [(i, 1.0, [1, 2] if i % 2 else []) for i in ids], "id bigint, rank double, followings array<bigint>"
+    )
+    target = tmp_path / "iteration-0"
+    write_legacy_state(frame, str(target), str(tmp_path / "staging"))
+    names = sorted(n for n in os.listdir(target) if not n.startswith("."))
+    assert names == ["_SUCCESS"] + [f"part-r-{p:05d}" for p in range(16)]
+    for p in range(16):
+        lines = (target / f"part-r-{p:05d}").read_text().splitlines()
+        want = sorted(i for i in ids if _hadoop_part(i, 16) == p)
+        assert [int(x.split("\t")[0]) for x in lines] == want
+    with pytest.raises(FileExistsError):
+        write_legacy_state(frame, str(target), str(tmp_path / "staging2"))
