@@ -37,8 +37,14 @@ def follow_edges(
         F.coalesce(f.cast("string"), F.lit("null")),
         F.lit(")"),
     )
-    return df.select(f.alias("src"), u.alias("dst")).filter(
-        fail_unless(F.col("src").isNotNull() & F.col("dst").isNotNull(), message)
+    both = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    # The second filter never drops a row (the first raised on any null); it
+    # states the ids are non-null, so later plans need no inferred null checks
+    # and the same edge scan can be shared by every branch that reads it.
+    return (
+        df.select(f.alias("src"), u.alias("dst"))
+        .filter(fail_unless(both, message))
+        .filter(both)
     )
 
 

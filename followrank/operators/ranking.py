@@ -149,6 +149,7 @@ def prepare_graph(edges: DataFrame, hot_chunk: int = DEFAULT_HOT_CHUNK) -> RankG
         "dst",
         "copies",
         "degree",
+        "buckets",
     )
     # One base link per vertex (bucket -1, to itself) carries the vertex's own
     # row through the same join as its real links.
@@ -158,6 +159,7 @@ def prepare_graph(edges: DataFrame, hot_chunk: int = DEFAULT_HOT_CHUNK) -> RankG
         F.col("id").alias("dst"),
         F.lit(0).cast("bigint").alias("copies"),
         "degree",
+        "buckets",
     )
     return RankGraph(links=pair_links.unionByName(base_links), vertex_table=vertex_table)
 
@@ -198,7 +200,6 @@ def _sender_rows(ranks: DataFrame, with_base: bool) -> DataFrame:
     rows = ranks.select(
         F.col("id").alias("src"),
         F.col("rank").alias("sender_rank"),
-        F.col("buckets").alias("sender_buckets"),
         F.explode(sending).alias("bucket"),
     )
     return rows.hint(SENDER_JOIN_HINT) if SENDER_JOIN_HINT else rows
@@ -230,7 +231,7 @@ def incoming_sums(graph: RankGraph, ranks: DataFrame) -> DataFrame:
         .otherwise(F.col("sender_rank") / F.col("degree") * F.col("copies"))
         .alias("contribution"),
         F.when(base, F.col("degree")).alias("degree"),
-        F.when(base, F.col("sender_buckets")).alias("buckets"),
+        F.when(base, F.col("buckets")).alias("buckets"),
         F.when(base, F.col("sender_rank")).alias("previous"),
     )
     return sent.groupBy("id").agg(
