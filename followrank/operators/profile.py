@@ -114,13 +114,19 @@ def graph_profile(edges: DataFrame) -> DataFrame:
     )
 
 
-def exact_quantiles(values: DataFrame, column: str, qs=DEFAULT_QUANTILES) -> DataFrame:
+def exact_quantiles(
+    values: DataFrame, column: str, qs=DEFAULT_QUANTILES, tiebreak: str | None = None
+) -> DataFrame:
     """Nearest-rank quantiles: for each q, the value at position ceil(q * N) in ascending order.
 
     One range-partitioned sort numbers the values, then a broadcast of the
     few wanted positions (one per q) picks them out. Returns (q, <column>).
+    ``tiebreak`` names a second sort column (a unique id) so that a value
+    shared by many rows is split across range partitions instead of landing
+    in one task.
     """
-    numbered = _number_ascending(values.select(column), column)
+    order = [column] + ([tiebreak] if tiebreak else [])
+    numbered = _number_ascending(values.select(*order), order)
     n = F.col("n")
     total = values.agg(F.count(F.lit(1)).alias("n"))
     targets = total.select(
@@ -139,13 +145,14 @@ def exact_quantiles(values: DataFrame, column: str, qs=DEFAULT_QUANTILES) -> Dat
     return numbered.join(F.broadcast(targets), "pos").select("q", column)
 
 
-def _number_ascending(values: DataFrame, column: str) -> DataFrame:
-    """Give each row its 1-based position in ascending order of ``column``, as ``pos``.
+def _number_ascending(values: DataFrame, order: list[str]) -> DataFrame:
+    """Give each row its 1-based position in ascending ``order``, as ``pos``.
 
     Range-partitions and sorts the values, counts rows per partition, and adds
     each partition's offset; no step holds more than one partition.
     """
-    ordered = values.repartitionByRange(column).sortWithinPartitions(column)
+    column = order[0]
+    ordered = values.repartitionByRange(*order).sortWithinPartitions(*order)
     marked = ordered.select(
         column,
         F.spark_partition_id().alias("part"),

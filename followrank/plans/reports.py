@@ -478,7 +478,7 @@ def rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = ranking.pagerank(read_follow_edges(spark, tables_dir), 3, 0.85)
     # The ranks are read several times (sampled for range boundaries, counted,
     # numbered): materialise them once.
-    return profile.exact_quantiles(reliable_checkpoint(ranks), "rank")
+    return profile.exact_quantiles(reliable_checkpoint(ranks), "rank", tiebreak="id")
 
 
 def approx_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,6 +96,16 @@ def test_exact_quantiles_are_nearest_rank(spark):
         assert got[q] == ordered[max(1, math.ceil(q * len(vals))) - 1]
 
 
+def test_exact_quantiles_split_a_shared_value(spark):
+    # Most rows share one value; the id tiebreak spreads them over partitions.
+    rows = [(i, 0.15 if i < 700 else float(i)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "id bigint, rank double")
+    got = {r["q"]: r["rank"] for r in profile.exact_quantiles(df, "rank", tiebreak="id").collect()}
+    ordered = sorted(v for _, v in rows)
+    for q in (0.5, 0.9, 0.99, 0.999):
+        assert got[q] == ordered[math.ceil(q * 1000) - 1]
+
+
 def test_approx_quantiles_close_in_position(spark):
     vals = [float(i) for i in range(5000)]
     df = spark.createDataFrame([(v,) for v in vals], "rank double")
