@@ -152,6 +152,22 @@ def merged_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select("user_id", "follower_id")
 
 
+SNAPSHOT_STATE_CTE = r"""st AS (SELECT CAST(f[1] AS BIGINT) AS id, CAST(f[2] AS DOUBLE) AS rank,
+  CASE WHEN f[3] = ',' THEN []::BIGINT[]
+       ELSE list_transform(string_split(rtrim(f[3], ','), ','), lambda x: CAST(x AS BIGINT)) END AS followings
+  FROM (SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS f FROM rank_state_lines)),
+entries AS (SELECT unnest(followings) AS id FROM st)"""
+
+SNAPSHOT_ORPHAN_IDS_SQL = "WITH " + SNAPSHOT_STATE_CTE + """
+SELECT id, count(*) AS mentions FROM entries WHERE id NOT IN (SELECT id FROM st) GROUP BY id"""
+
+SNAPSHOT_PROFILE_SQL = "WITH " + SNAPSHOT_STATE_CTE + """
+SELECT count(*) AS lines, sum(len(followings))::BIGINT AS entries,
+  count(*) FILTER (WHERE len(followings) = 0) AS dangling,
+  (SELECT count(DISTINCT id) FROM entries WHERE id NOT IN (SELECT id FROM st)) AS orphans,
+  sum(rank) AS total_rank, max(len(followings))::BIGINT AS max_list FROM st"""
+
+
 def _snapshot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "rank_state_lines")
     return parse_state_lines(lines, "line", file_name="file_name")
