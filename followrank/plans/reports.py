@@ -552,3 +552,7 @@ MERGED_PAGERANK_SQL = _with(
     edges_cte("merged"),
     rounds_sql(3),
 ) + "SELECT id, rank FROM r3"
+
+MERGED_TOP_RANKS_SQL = MERGED_PAGERANK_SQL.replace(
+    "SELECT id, rank FROM r3", "SELECT id, rank FROM r3 ORDER BY rank DESC, id DESC LIMIT 5"
+)

@@ -201,6 +201,15 @@ def incremental_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return update_ranks(history, old_edges, new_edges, 3, 0.85).select("id", "rank")
 
 
+# Round-0 lines with the part-r file that the Hadoop hash partitioner (16 reducers) puts them in.
+LEGACY_LAYOUT_SNAPSHOT_SQL = """WITH e AS (SELECT follower_id AS src, user_id AS dst FROM follows),
+v AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+adj AS (SELECT v.id, coalesce(string_agg(e.dst::VARCHAR || ',', '' ORDER BY e.dst), ',') AS followings
+        FROM v LEFT JOIN e ON e.src = v.id GROUP BY v.id)
+SELECT 'part-r-' || lpad(((xor(id, id >> 32) & 2147483647) % 16)::VARCHAR, 5, '0') AS file_name,
+       concat(id, chr(9), '1.0 ', followings) AS line FROM adj"""
+
+
 def legacy_layout_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The round-0 state of follows saved in the classic ``part-r-NNNNN`` layout, read back.
 

@@ -49,6 +49,10 @@ CASES = {
     "rank_state_sink": (saved.rank_state_sink, saved.RANK_STATE_SINK_SQL),
     "top_ranks_sink": (saved.top_ranks_sink, reports.TOP_RANKS_SQL),
     "incremental_pagerank": (saved.incremental_pagerank, reports.MERGED_PAGERANK_SQL),
+    "reload_history": (saved.reload_history, reports.PAGERANK_HISTORY_SQL),
+    "legacy_layout_snapshot": (saved.legacy_layout_snapshot, saved.LEGACY_LAYOUT_SNAPSHOT_SQL),
+    "snapshot_orphan_ids": (saved.snapshot_orphan_ids, saved.SNAPSHOT_ORPHAN_IDS_SQL),
+    "snapshot_profile": (saved.snapshot_profile, saved.SNAPSHOT_PROFILE_SQL),
 }
 
 TABLES = ["follows", "follow_lines", "follow_imports", "rank_state_lines"]
