@@ -26,6 +26,7 @@ from followrank.operators.ranking import (
     DEFAULT_ROUNDS,
     check_damping,
     check_rounds,
+    pagerank,
 )
 from followrank.operators.state import initial_state_from_edges, state_step
 from followrank.operators.topk import DEFAULT_K, check_k, top_ranks
@@ -59,7 +60,11 @@ def validated_edges(spark: SparkSession, path: str | list[str]) -> DataFrame:
     parsed edges stay cached (memory, then disk) for the first stage.
     """
     edges = follow_edges(read_edge_list(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
-    edges.count()
+    try:
+        edges.count()
+    except Exception:
+        edges.unpersist()
+        raise
     return edges
 
 
@@ -201,8 +206,6 @@ def top_influencers(
     """
     if output is not None:
         return run_ranking_job(spark, path, output, rounds, damping, k, partitions)
-    from followrank.operators.ranking import pagerank
-
     return top_ranks(pagerank(follow_edges(read_edge_list(spark, path)), rounds, damping), k)
 
 

@@ -400,14 +400,15 @@ def rank_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-TOP_CONTRIBUTORS_SQL = _with(EDGES_CTE, rounds_sql(3)) + """,
-leaders AS (SELECT id FROM r3 ORDER BY rank DESC, id DESC LIMIT 5),
-c AS (SELECT w.dst AS leader_id, w.src AS follower_id, count(*) * r2.rank / any_value(w.degree) AS contribution
-      FROM w JOIN leaders l ON l.id = w.dst JOIN r2 ON r2.id = w.src GROUP BY w.dst, w.src, r2.rank)
-SELECT leader_id, position, follower_id, contribution FROM (
+TOP_CONTRIBUTORS_SQL = _with(
+    EDGES_CTE,
+    rounds_sql(3),
+    "leaders AS (SELECT id FROM r3 ORDER BY rank DESC, id DESC LIMIT 5)",
+    """c AS (SELECT w.dst AS leader_id, w.src AS follower_id, count(*) * r2.rank / any_value(w.degree) AS contribution
+      FROM w JOIN leaders l ON l.id = w.dst JOIN r2 ON r2.id = w.src GROUP BY w.dst, w.src, r2.rank)""",
+) + """SELECT leader_id, position, follower_id, contribution FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY leader_id ORDER BY contribution DESC, follower_id DESC) AS INTEGER) AS position
   FROM c) WHERE position <= 5"""
-TOP_CONTRIBUTORS_SQL = TOP_CONTRIBUTORS_SQL.replace("\n,\nleaders", ",\nleaders")
 
 
 def top_contributors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -465,12 +466,13 @@ def influencer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-RANK_QUANTILES_SQL = _with(EDGES_CTE, rounds_sql(3)) + """,
-qs AS (SELECT unnest([0.5, 0.9, 0.99, 0.999]::DOUBLE[]) AS q),
-n AS (SELECT count(*) AS n FROM r3),
-ordered AS (SELECT rank, row_number() OVER (ORDER BY rank) AS pos FROM r3)
-SELECT q, rank FROM qs, n JOIN ordered ON ordered.pos = greatest(1, ceil(q * n.n))"""
-RANK_QUANTILES_SQL = RANK_QUANTILES_SQL.replace("\n,\nqs", ",\nqs")
+RANK_QUANTILES_SQL = _with(
+    EDGES_CTE,
+    rounds_sql(3),
+    "qs AS (SELECT unnest([0.5, 0.9, 0.99, 0.999]::DOUBLE[]) AS q)",
+    "n AS (SELECT count(*) AS n FROM r3)",
+    "ordered AS (SELECT rank, row_number() OVER (ORDER BY rank) AS pos FROM r3)",
+) + """SELECT q, rank FROM qs, n JOIN ordered ON ordered.pos = greatest(1, ceil(q * n.n))"""
 
 
 def rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
