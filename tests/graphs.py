@@ -32,7 +32,7 @@ MIXED_ROUND0_LINES = [
 
 
 def exact_pagerank(pairs, rounds=3, damping=Fraction(85, 100)):
-    """Reference ranks in exact fractions: {id: Fraction}."""
+    """Expected ranks, computed in exact fractions: {id: Fraction}."""
     out_edges = {}
     vertices = set()
     for user, follower in pairs:
