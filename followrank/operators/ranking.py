@@ -331,6 +331,9 @@ def pagerank_history(
     history = frames[0]
     for frame in frames[1:]:
         history = history.unionByName(frame)
+    if graph.cached:
+        history = reliable_checkpoint(history)
+        graph.release()
     return history
 
 

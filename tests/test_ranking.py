@@ -222,3 +222,14 @@ def test_hub_graph_with_hot_follower_and_copied_pair(spark):
         assert got[v] == pytest.approx(float(value), rel=1e-12)
     top = topk.top_ranks(ranking.pagerank(e, 3, hot_chunk=50), 2).collect()
     assert top[0]["id"] == 0
+
+
+def test_long_history_matches_exact(spark):
+    history = ranking.pagerank_history(edges(spark, MIXED), 8).collect()
+    by_round = {}
+    for r in history:
+        by_round.setdefault(r["iteration"], {})[r["id"]] = r["rank"]
+    assert sorted(by_round) == list(range(9))
+    exact = exact_pagerank(MIXED, rounds=8)
+    for v, value in exact.items():
+        assert by_round[8][v] == pytest.approx(float(value), abs=1e-12)
