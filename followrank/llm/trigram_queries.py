@@ -59,6 +59,8 @@ def _strings(nodes) -> tuple[set[str] | None, Clauses]:
                 part = strings
             elif strings is not None and (low, high) == (0, 1):
                 part = strings | {""}
+            elif low:
+                close(strings)
         elif kind is kinds.AT:
             part = {""}
         joined = None if runs is None or part is None or len(runs) * len(part) > MOST_STRINGS else {a + b for a, b in product(runs, part)}
