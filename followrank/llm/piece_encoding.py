@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Callable, Iterator
+from operator import add
 
 import ahocorasick
 import numpy as np
@@ -62,6 +63,8 @@ class PieceEncoder:
                 inner = piece[:end] if piece[:end] in self.matches else inner
                 self.longest[piece[:end]] = inner
             self.longest[piece], self.shorter[piece] = piece, inner
+        # Two characters that no piece holds side by side are never merged, so a word falls apart between them.
+        self.pairs = {piece[i : i + 2] for piece in self.score for i in range(len(piece) - 1)}
         self.fits: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
@@ -116,6 +119,18 @@ class PieceEncoder:
 
     def word_ids(self, word: str) -> bytes:
         """The ids of a word as little-endian unsigned 32-bit integers."""
+        pairs = self.pairs
+        if not (cuts := [i for i, pair in enumerate(map(add, word, word[1:]), 1) if pair not in pairs]):
+            return self._fragment_ids(word)
+        known, ids = self.known, []
+        for start, end in zip([0, *cuts], [*cuts, None]):
+            part = word[start:end]
+            if (found := known.get(part)) is None:
+                found = known[part] = self._fragment_ids(part)
+            ids.append(found)
+        return b"".join(ids)
+
+    def _fragment_ids(self, word: str) -> bytes:
         pieces, codes = self.pieces(word), self.codes
         try:
             return b"".join([codes[p] for p in pieces])
