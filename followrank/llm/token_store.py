@@ -29,6 +29,8 @@ END_ID = 2
 #: Word encodings that a process remembers, at most.
 REMEMBERED_WORDS = 1_000_000
 
+MARKS = frozenset(".,")
+
 _SEGMENT = "shard int, shard_start long, ids array<{}>, sizes array<int>, size long, words binary, starts binary, escapes binary"
 
 
@@ -55,11 +57,14 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         known = self.known
-        if new := list(set().union(*split).difference(known)):
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set().union(*split))
-            known.update(zip(new, self._library_ids(new)))
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        if new := set().union(*split).difference(known):
+            # A stop or comma after a letter is a word of its own to the vocabulary.
+            closed = {w for w in new if w[-1:] in MARKS and w[-2:-1].isalpha()}
+            alone = list((new - closed | {w[:-1] for w in closed} | MARKS).difference(known))
+            known.update(zip(alone, self._library_ids(alone)))
+            known.update((w, known[w[:-1]] + known[w[-1]]) for w in closed)
         return [b"".join([known[w] for w in words]) for words in split]
 
 
