@@ -61,20 +61,22 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, tex
     )
 
 
-def lexicon_fingerprints(docs: DataFrame, lexicon: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, fingerprint``: a hash for each lexicon subset, comma-separated, empty where the text has no term.
+def lexicon_fingerprints(
+    docs: DataFrame, lexicon: DataFrame, id_col: str = "doc_id", text_col: str = "text", carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """``id_col``, the ``carried`` columns and ``fingerprint``: a hash for each lexicon subset, comma-separated, empty where the text has no term.
 
     A text without any lexicon term has a hash of the whole text instead, after
     an equals sign; null counts as the empty text. Equal texts have equal
-    fingerprints. Rows that repeat an id and its text come once.
+    fingerprints. Rows that repeat id, text and carried columns come once.
     """
     # The empty term, which every text has, brings in the hash of the whole text.
     entries = lexicon.unionByName(lexicon.sparkSession.range(1).select(F.lit("").alias("term"), F.lit(None).cast("long").alias("code")))
     text = text_or_empty(text_col)
     found = (
-        docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("whole"), F.explode(_terms(text)).alias("term"))
+        docs.select(F.col(id_col).alias("id"), *carried, F.xxhash64(text).alias("whole"), F.explode(_terms(text)).alias("term"))
         .join(F.broadcast(entries), "term")
-        .groupBy("id", "whole")
+        .groupBy("id", *carried, "whole")
         .agg(F.array_sort(F.collect_set("code")).alias("codes"))
     )
     parts = F.transform(
@@ -84,6 +86,7 @@ def lexicon_fingerprints(docs: DataFrame, lexicon: DataFrame, id_col: str = "doc
     as_text = F.transform(parts, lambda h: F.when(h == EMPTY_HASH, "").otherwise(F.right(F.lpad(F.hex(h), 16, "0"), F.lit(8))))
     return found.select(
         F.col("id").alias(id_col),
+        *carried,
         F.lower(
             F.when(F.size("codes") == 0, F.concat(F.lit("="), F.lpad(F.hex("whole"), 16, "0"))).otherwise(F.array_join(as_text, ","))
         ).alias("fingerprint"),
