@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followrank.functions.text import fail_unless
-
 
 def follow_edges(
     df: DataFrame, user: str = "user_id", follower: str = "follower_id"
@@ -37,14 +35,12 @@ def follow_edges(
         F.coalesce(f.cast("string"), F.lit("null")),
         F.lit(")"),
     )
-    both = F.col("src").isNotNull() & F.col("dst").isNotNull()
-    # The second filter never drops a row (the first raised on any null); it
-    # states the ids are non-null, so later plans need no inferred null checks
-    # and the same edge scan can be shared by every branch that reads it.
-    return (
-        df.select(f.alias("src"), u.alias("dst"))
-        .filter(fail_unless(both, message))
-        .filter(both)
+    # The check is part of each id, so no plan can drop a null before it is seen.
+    # The filter then removes nothing; it tells later plans that ids are never null,
+    # and every branch that reads the edges can share one scan.
+    failed = F.raise_error(message).cast("bigint")
+    return df.select(F.coalesce(f, failed).alias("src"), F.coalesce(u, failed).alias("dst")).filter(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()
     )
 
 
