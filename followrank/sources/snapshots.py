@@ -126,12 +126,10 @@ def write_top_ranks(top: DataFrame, path: str) -> None:
 def hadoop_partition(id_col: str, partitions: int) -> F.Column:
     """The reducer a 64-bit id goes to under Hadoop's default hash partitioner.
 
-    The key's hash is its low 32 bits XOR its high 32 bits; the sign bit is
-    cleared and the result taken modulo the reducer count.
+    The key's hash is its low 32 bits; the sign bit is cleared and the result
+    taken modulo the reducer count.
     """
-    x = F.col(id_col)
-    folded = x.bitwiseXOR(F.shiftrightunsigned(x, 32))
-    return (folded.bitwiseAND(F.lit(0x7FFFFFFF)) % F.lit(partitions)).cast("int")
+    return (F.col(id_col).bitwiseAND(F.lit(0x7FFFFFFF)) % F.lit(partitions)).cast("int")
 
 
 def legacy_file_name(part: int) -> str:

@@ -151,9 +151,10 @@ def test_result_file_is_one_file_best_first(spark, tmp_path):
     assert read_ranks(spark, target).count() == 0
 
 
-def _hadoop_part(key: int, parts: int) -> int:
-    folded = (key ^ ((key % (1 << 64)) >> 32)) & 0xFFFFFFFF
-    return (folded & 0x7FFFFFFF) % parts
+def _hadoop_part(spark, key: int, parts: int) -> int:
+    """What Hadoop's own partitioner says."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    return hadoop.mapreduce.lib.partition.HashPartitioner().getPartition(hadoop.io.LongWritable(key), None, parts)
 
 
 def test_legacy_layout_places_ids_like_the_hash_partitioner(spark, tmp_path):
@@ -169,7 +170,7 @@ def test_legacy_layout_places_ids_like_the_hash_partitioner(spark, tmp_path):
     assert names == ["_SUCCESS"] + [f"part-r-{p:05d}" for p in range(16)]
     for p in range(16):
         lines = (target / f"part-r-{p:05d}").read_text().splitlines()
-        want = sorted(i for i in ids if _hadoop_part(i, 16) == p)
+        want = sorted(i for i in ids if _hadoop_part(spark, i, 16) == p)
         assert [int(x.split("\t")[0]) for x in lines] == want
     with pytest.raises(FileExistsError):
         write_legacy_state(frame, str(target), str(tmp_path / "staging2"))
