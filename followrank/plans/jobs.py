@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from followrank.functions.text import edge_reject_reason
 from followrank.operators.graph import follow_edges
 from followrank.operators.ranking import (
     DEFAULT_DAMPING,
@@ -80,7 +81,7 @@ def preprocess_snapshot(
     """
     edges = validated_edges(spark, path)
     try:
-        write_state(initial_state_from_edges(edges), iteration_path(root, 0), partitions)
+        write_first_state(initial_state_from_edges(edges), root, partitions)
     finally:
         edges.unpersist()
     return read_state(spark, iteration_path(root, 0))
@@ -100,6 +101,7 @@ def iterate_snapshot(
     source = iteration_path(root, iteration)
     target = iteration_path(root, iteration + 1)
     write_state(state_step(read_state(spark, source), damping), target, partitions)
+    _record(spark, root, iteration + 1)
     return read_state(spark, target)
 
 
@@ -114,12 +116,27 @@ def topn_from_snapshot(
     return read_ranks(spark, result)
 
 
-def _write_rounds(spark: SparkSession, root: str, rounds: int) -> None:
-    fs.write_text_file(spark, f"{root.rstrip('/')}/{ROUNDS_FILE}", f"{rounds}\n")
+def _record(spark: SparkSession, root: str, iteration: int | None) -> None:
+    """Note the last round that the latest run under root has finished."""
+    fs.write_text_file(spark, f"{root.rstrip('/')}/{ROUNDS_FILE}", "none\n" if iteration is None else f"{iteration}\n")
+
+
+def write_first_state(state: DataFrame, root: str, partitions: int = DEFAULT_PARTITIONS) -> None:
+    """Begin a run: from here on, snapshots of earlier runs under root no longer count."""
+    _record(state.sparkSession, root, None)
+    write_state(state, iteration_path(root, 0), partitions)
+    _record(state.sparkSession, root, 0)
 
 
 def last_complete_iteration(spark: SparkSession, root: str) -> int | None:
-    """The highest n with a complete ``iteration-<n>`` folder under root, or None."""
+    """The last round that the latest run under root finished, or None.
+
+    Snapshots without a run's record, from another tool, count by their
+    ``_SUCCESS`` markers.
+    """
+    record = fs.read_text_file(spark, f"{root.rstrip('/')}/{ROUNDS_FILE}")
+    if record is not None:
+        return int(record) if record.strip().isdigit() else None
     found = []
     for name in fs.child_dirs(spark, root):
         if name.startswith("iteration-") and name[len("iteration-"):].isdigit():
@@ -134,7 +151,6 @@ def _finish(
 ) -> DataFrame:
     for t in range(start, rounds):
         iterate_snapshot(spark, root, t, damping, partitions)
-    _write_rounds(spark, root, rounds)
     return topn_from_snapshot(spark, iteration_path(root, rounds), result_path(root), k)
 
 
@@ -183,10 +199,8 @@ def resume_ranking(
 def run_history(spark: SparkSession, root: str) -> DataFrame:
     """(iteration, id, rank) of every snapshot of the latest run under root, read from disk."""
     history = read_history(spark, root)
-    text = fs.read_text_file(spark, f"{root.rstrip('/')}/{ROUNDS_FILE}")
-    if text is not None and text.strip().isdigit():
-        history = history.filter(F.col("iteration") <= int(text.strip()))
-    return history
+    last = last_complete_iteration(spark, root)
+    return history.filter(F.col("iteration") <= (-1 if last is None else last))
 
 
 def top_influencers(
@@ -213,13 +227,20 @@ def load_edge_table(lines: DataFrame, table: str) -> DataFrame:
     """Validate edge lines (file_name, line_no, line) and save them as a typed table.
 
     The table (file_name, line_no, user_id, follower_id) replaces any
-    previous load. Every line is validated before writing; on an invalid
-    line the job fails, naming the file and line, and writes nothing.
+    previous load. Every line is validated before writing. If any is invalid,
+    the job fails, naming the first one by file and line number, and writes nothing.
     """
+    bad = (
+        lines.select("file_name", F.col("line_no").cast("bigint"), "line", edge_reject_reason("line").alias("reason"))
+        .filter("reason IS NOT NULL")
+        .orderBy("file_name", "line_no")
+        .first()
+    )
+    if bad is not None:
+        raise ValueError(f"invalid edge line in {bad['file_name']} at line {bad['line_no']} ({bad['reason']}): {bad['line']}")
     typed = parse_edge_lines(
         lines, "line", file_name="file_name", line_no="line_no", keep=["file_name", "line_no"]
     )
     typed = typed.select("file_name", F.col("line_no").cast("bigint"), "user_id", "follower_id")
-    typed.count()
     typed.write.mode("overwrite").parquet(table)
     return lines.sparkSession.read.parquet(table)

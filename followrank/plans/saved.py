@@ -61,10 +61,9 @@ def save_history(
 
     Each round reads the previous snapshot from disk. Returns (iteration, id, rank).
     """
-    write_state(state.initial_state_from_edges(edges), jobs.iteration_path(root, 0), partitions)
+    jobs.write_first_state(state.initial_state_from_edges(edges), root, partitions)
     for t in range(rounds):
         jobs.iterate_snapshot(spark, root, t, damping, partitions)
-    fs.write_text_file(spark, f"{root.rstrip('/')}/{jobs.ROUNDS_FILE}", f"{rounds}\n")
     return jobs.run_history(spark, root)
 
 
@@ -105,8 +104,13 @@ def ingest_imports(
     Both are keyed by import_id, so reruns and re-deliveries add nothing.
     Bad lines never fail the job. Returns the accepted table.
     """
-    merge_accepted(spark, quarantine, imports.rejected_imports(uploads))
-    return merge_accepted(spark, table, imports.accepted_imports(uploads))
+    verdicts = imports.checked(imports.deliveries(uploads)).persist()
+    try:
+        valid = F.col("reason").isNull()
+        merge_accepted(spark, quarantine, verdicts.filter(~valid).select(*imports.REJECTED_COLUMNS))
+        return merge_accepted(spark, table, verdicts.filter(valid).select(*imports.ACCEPTED_COLUMNS))
+    finally:
+        verdicts.unpersist()
 
 
 def ingest_follow_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +132,7 @@ def merge_into_follows(
     present, so merging the same imports again changes nothing.
     """
     accepted = imports.accepted_imports(uploads).select("user_id", "follower_id", "import_id")
-    if not fs.exists(spark, table):
+    if not fs.is_complete(spark, table):
         base = follows.select(
             "user_id", "follower_id", F.lit(None).cast("bigint").alias("import_id")
         )
@@ -206,7 +210,7 @@ LEGACY_LAYOUT_SNAPSHOT_SQL = """WITH e AS (SELECT follower_id AS src, user_id AS
 v AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
 adj AS (SELECT v.id, coalesce(string_agg(e.dst::VARCHAR || ',', '' ORDER BY e.dst), ',') AS followings
         FROM v LEFT JOIN e ON e.src = v.id GROUP BY v.id)
-SELECT 'part-r-' || lpad(((xor(id, id >> 32) & 2147483647) % 16)::VARCHAR, 5, '0') AS file_name,
+SELECT 'part-r-' || lpad(((id & 2147483647) % 16)::VARCHAR, 5, '0') AS file_name,
        concat(id, chr(9), '1.0 ', followings) AS line FROM adj"""
 
 
