@@ -2,25 +2,18 @@
 
 * Distinct users: HyperLogLog++ (``approx_count_distinct``).
 * Rank quantiles: Greenwald-Khanna style summaries (``percentile_approx``).
-* Heavily followed users: mergeable Misra-Gries summaries. Each scan task
-  summarises its own rows in at most ``counters`` entries, summaries are
-  merged with one small shuffle, and the merged summary is reduced again.
-  Every estimate undercounts by at most rows / (counters + 1), so with the
-  default 2000 counters a user holding 1% of all follows is always found
-  and its count is off by at most 0.05% of all rows.
+* Heavily followed users: frequent-items sketches (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followrank.session import reliable_checkpoint
-
-DEFAULT_COUNTERS = 2000
+#: Values that a frequent-items sketch tracks; counts are off by a few ten-thousandths of all rows.
+TRACKED = 20_000
 
 
 def approx_distinct_ids(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -30,68 +23,17 @@ def approx_distinct_ids(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def _misra_gries(counts: pd.Series, counters: int) -> pd.Series:
-    """Reduce exact counts to at most ``counters`` entries, subtracting the next largest."""
-    if len(counts) <= counters:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[counters]
-    kept = ordered.iloc[:counters] - cut
-    return kept[kept > 0]
-
-
-def _summaries(column: str, counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0
-        partial = pd.Series(dtype="int64")
-        for batch in batches:
-            total += len(batch)
-            counts = batch[column].value_counts()
-            partial = partial.add(counts, fill_value=0).astype("int64")
-            partial = _misra_gries(partial, counters)
-        out = pd.DataFrame({"key": partial.index.astype("int64"), "c": partial.values.astype("int64")})
-        totals = pd.DataFrame({"key": [None], "c": [total]})
-        yield pd.concat([out, totals.astype({"c": "int64"})], ignore_index=True).astype(
-            {"key": "Int64"}
-        )
-
-    return summarise
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
+    """Values of ``column`` that hold at least ``share`` of all rows: (value, estimate).
 
-
-def heavy_hitters(
-    df: DataFrame, column: str, share: float = 0.01, counters: int = DEFAULT_COUNTERS
-) -> DataFrame:
-    """Values of ``column`` that may hold at least ``share`` of all rows: (value, estimate).
-
-    Every value with at least ``share`` of the rows appears; a value appears
-    only if its estimate reaches ``share`` minus the error bound, and the
-    estimate never exceeds the true count by more than that bound.
+    Every such value appears, and none that holds less than half of ``share``.
+    Needs a ``share`` of at least 0.001.
     """
-    if counters < 1:
-        raise ValueError("counters must be at least 1")
-    summaries = df.select(column).mapInPandas(
-        _summaries(column, counters), "key bigint, c bigint"
-    )
-    merged = summaries.groupBy("key").agg(F.sum("c").alias("c"))
-    # The merged summary holds at most counters + 1 rows per scan task, so it
-    # is small; save it once, then take two single numbers from it.
-    merged = reliable_checkpoint(merged)
-    rows = merged.filter(F.col("key").isNull()).select("c").first()
-    rows = int(rows["c"]) if rows is not None and rows["c"] is not None else 0
-    candidates = merged.filter(F.col("key").isNotNull())
-    # Reduce the merged summary to ``counters`` entries: subtract the next largest count.
-    kth = (
-        candidates.orderBy(F.desc("c"), F.desc("key"))
-        .limit(counters + 1)
-        .agg(F.count(F.lit(1)).alias("n"), F.min("c").alias("c"))
-        .first()
-    )
-    cut = int(kth["c"]) if kth["n"] > counters else 0
-    error = rows / (counters + 1)
-    # The estimate is the reduced count plus half the error bound, which centres it.
+    least = 0.75 * share
+    top = F.expr(f"approx_top_k(`{column}`, {ceil(1 / least)}, {TRACKED})")
     return (
-        candidates.select(F.col("key").alias(column), (F.col("c") - F.lit(cut)).alias("reduced"))
-        .filter(F.col("reduced") > 0)
-        .filter(F.col("reduced") + F.lit(error) >= F.lit(share * rows))
-        .select(column, (F.col("reduced") + F.lit(error / 2)).alias("estimate"))
+        df.agg(top.alias("top"), F.count(F.lit(1)).alias("rows"))
+        .select("rows", F.explode("top").alias("found"))
+        .filter(F.col("found.count") >= F.lit(least) * F.col("rows"))
+        .select(F.col("found.item").alias(column), F.col("found.count").alias("estimate"))
     )

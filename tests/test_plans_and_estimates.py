@@ -59,25 +59,18 @@ def test_long_runs_reuse_partitioned_links(spark):
 
 
 def test_heavy_hitters_bounds(spark):
-    rng = random.Random(7)
-    # A skewed column made up for the test: one value holds about 30% of rows.
-    values = [1] * 3000 + [2] * 120 + [3] * 40 + [rng.randrange(100, 5000) for _ in range(6840)]
-    rng.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values], "user_id bigint").repartition(6)
-    counters = 60
-    share = 0.01
-    n = len(values)
-    got = {r["user_id"]: r["estimate"] for r in approx.heavy_hitters(df, "user_id", share, counters).collect()}
-    true = {}
-    for v in values:
-        true[v] = true.get(v, 0) + 1
-    error = n / (counters + 1)
-    for v, c in true.items():
-        if c >= share * n:
-            assert v in got
-    for v, est in got.items():
-        assert true[v] >= share * n - error
-        assert abs(est - true[v]) <= error / 2 + 1e-9
+    # A skewed column made up for the test: a few heavy values, some near the bounds, and many rare ones.
+    heavy = {1: 60_000, 2: 2_500, 3: 2_000, 4: 1_900, 5: 990, 6: 500}
+    rows = sum(heavy.values()) + 132_110
+    df = spark.createDataFrame([(v, c) for v, c in heavy.items()], "user_id bigint, copies int").selectExpr(
+        "explode(array_repeat(user_id, copies)) AS user_id"
+    ).unionAll(spark.range(100, 132_210).selectExpr("id % 60000 + 100 AS user_id")).repartition(6)
+    assert df.count() == rows
+    found = approx.heavy_hitters(df, "user_id", 0.01)
+    got = {r["user_id"]: r["estimate"] for r in found.collect()}
+    assert {v for v, c in heavy.items() if c >= 0.01 * rows} <= set(got)
+    assert all(heavy.get(v, 0) >= 0.005 * rows and abs(e - heavy[v]) <= 0.001 * rows for v, e in got.items())
+    assert "Python" not in found._jdf.queryExecution().toString() and "Pandas" not in found._jdf.queryExecution().toString()
 
 
 def test_approx_distinct_within_five_percent(spark):
