@@ -12,12 +12,14 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from operator import add
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ from followrank.llm.vocabularies import default_vocabulary, vocabulary_bytes
 
 SPACE = "▁"
 
-#: Word encodings that a process remembers, at most.
-REMEMBERED_WORDS = 1_000_000
+#: Word encodings, and pairs of pieces, that a process remembers, at most.
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 600_000, 300_000
 
 
 class PieceEncoder:
@@ -83,7 +85,7 @@ class PieceEncoder:
         """Whether two pieces stay apart when their joint text is merged."""
         pair = (left, right)
         if (fits := self.fits.get(pair)) is None:
-            if len(self.fits) >= REMEMBERED_WORDS:
+            if len(self.fits) >= REMEMBERED_PAIRS:
                 self.fits.clear()
             fits = self.fits[pair] = self.merged(left + right) == [left, right]
         return fits
@@ -156,28 +158,26 @@ class PieceEncoder:
             return b"".join([known[w] for w in words])
 
 
-_encoders: dict[int, PieceEncoder] = {}
-
-
+@lru_cache(maxsize=1)
 def _encoder(model: bytes) -> PieceEncoder:
     """The encoder of this process; it lives on between tasks."""
-    key = hash(model)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = PieceEncoder(model)
-    return _encoders[key]
+    return PieceEncoder(model)
+
+
+@lru_cache(maxsize=1)
+def _library(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
-def _per_block(convert: Callable[[PieceEncoder, list], pa.Array], model, column: str):
-    """A ``mapInArrow`` function that replaces the last column, block by block."""
+def _per_block(load: Callable, convert: Callable[..., pa.Array], model: Broadcast, column: str) -> Callable:
+    """A ``mapInArrow`` function that replaces the last column by what ``convert`` makes of it, block by block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model.value)
+        loaded = load(model.value)
         for batch in batches:
-            values = batch.column(batch.num_columns - 1)
-            for part in text_blocks(values):
+            for part in text_blocks(batch.column(batch.num_columns - 1)):
                 rows = batch.slice(part.start, part.stop - part.start)
-                made = convert(encoder, rows.column(rows.num_columns - 1).to_pylist())
+                made = convert(loaded, rows.column(rows.num_columns - 1).to_pylist())
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], made], [*rows.schema.names[:-1], column])
 
     return run
@@ -198,19 +198,19 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
 
     rows = docs.select(id_col, text_or_empty(text_col).alias("text"))
     id_type = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(_per_block(convert, model, "ids"), f"`{id_col}` {id_type}, ids binary")
+    return rows.mapInArrow(_per_block(_encoder, convert, model, "ids"), f"`{id_col}` {id_type}, ids binary")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, id_col: str = "doc_id") -> DataFrame:
     """``id_col, ids, text``: the text that the library decodes from ``ids``."""
     model = encoded.sparkSession.sparkContext.broadcast(vocabulary_bytes(model_path))
 
-    def convert(encoder: PieceEncoder, ids: list[bytes]) -> pa.Array:
-        return pa.array([encoder.library.decode(np.frombuffer(i, "<u4").tolist()) for i in ids], pa.string())
+    def convert(library: sentencepiece.SentencePieceProcessor, ids: list[bytes]) -> pa.Array:
+        return pa.array([library.decode(np.frombuffer(i, "<u4").tolist()) for i in ids], pa.string())
 
     rows = encoded.select(id_col, "ids", F.col("ids").alias("text"))
     id_type = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(_per_block(convert, model, "text"), f"`{id_col}` {id_type}, ids binary, text string")
+    return rows.mapInArrow(_per_block(_library, convert, model, "text"), f"`{id_col}` {id_type}, ids binary, text string")
 
 
 def piece_round_trip(docs: DataFrame, model_path: str) -> DataFrame:

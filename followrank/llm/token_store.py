@@ -11,6 +11,7 @@ totals.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,16 +69,10 @@ class WordEncoder:
         return [b"".join([known[w] for w in words]) for words in split]
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
+@lru_cache(maxsize=1)
 def _encoder(vocabulary: bytes) -> WordEncoder:
     """The encoder of this process; it lives on between tasks."""
-    key = hash(vocabulary)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordEncoder(vocabulary)
-    return _encoders[key]
+    return WordEncoder(vocabulary)
 
 
 def write_token_store(
