@@ -29,7 +29,7 @@ from followrank.llm.vocabularies import default_vocabulary, vocabulary_bytes
 SPACE = "▁"
 
 #: Word encodings, and pairs of pieces, that a process remembers, at most.
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 600_000, 300_000
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 400_000, 200_000
 
 
 class PieceEncoder:
