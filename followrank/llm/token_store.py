@@ -10,6 +10,7 @@ totals.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,43 +31,57 @@ END_ID = 2
 #: Word encodings that a process remembers, at most.
 REMEMBERED_WORDS = 1_000_000
 
-MARKS = frozenset(".,")
+#: A word of Latin letters in lower case, and the signs after it.
+LETTERS = "a-zß-öø-ɏ"
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([!-/:-@\\[-`{{-~]*)")
 
 _SEGMENT = "shard int, shard_start long, ids array<{}>, sizes array<int>, size long, words binary, starts binary, escapes binary"
 
 
-class WordEncoder:
-    """Encodes texts with the ``tokenizers`` library, each distinct word once.
+class WordEncoder(dict):
+    """Encodes texts with the ``tokenizers`` library, each distinct word once; holds the ids of words met so far.
 
     For vocabularies that drop white space: nothing then reaches across a
     space or a line break, and the words between them can be encoded alone.
+    Most words are Latin letters with a few signs after them. Their letters go
+    straight to the library's merges, which skips its costly general preparation.
     """
 
     def __init__(self, vocabulary: bytes):
+        super().__init__()
         self.library = tokenizers.Tokenizer.from_str(vocabulary.decode("utf-8"))
-        if any(self._library_ids(["a b", "a\nb", "ab"])[i] != self._joined("a", "b") for i in (0, 1)):
+        if any(self._by_library(text) != self._by_library("a") + self._by_library("b") for text in ("a b", "a\nb")):
             raise ValueError("the vocabulary keeps white space")
-        self.known: dict[str, bytes] = {}
-
-    def _library_ids(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _joined(self, *words: str) -> bytes:
-        return b"".join(self._library_ids(list(words)))
+        self.merge = self.library.model.tokenize
+        letters = [chr(c) for c in range(0x250) if PLAIN_WORD.fullmatch(chr(c))]
+        prepare = self.library.pre_tokenizer.pre_tokenize_str
+        self.spelled = str.maketrans({c: "".join(piece for piece, _ in prepare(c)) for c in letters})
+        # Other vocabularies may keep capitals or join letters and signs; all their words go to the library.
+        self.direct = True
+        samples = ["".join(letters), "Été", "word.,", "ab'"]
+        self.direct = all(self._by_parts(w) == self._by_library(w) for w in samples)
+
+    def _by_library(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _by_parts(self, word: str) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word.lower())
+        if not plain:
+            return self._by_library(word)
+        letters, signs = plain.groups()
+        if letters != word:
+            return self[letters] + (self[signs] if signs else b"")
+        return b"".join([t.id.to_bytes(4, "little") for t in self.merge(letters.translate(self.spelled))])
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._by_parts(word) if self.direct else self._by_library(word)
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        if new := set().union(*split).difference(known):
-            # A stop or comma after a letter is a word of its own to the vocabulary.
-            closed = {w for w in new if w[-1:] in MARKS and w[-2:-1].isalpha()}
-            alone = list((new - closed | {w[:-1] for w in closed} | MARKS).difference(known))
-            known.update(zip(alone, self._library_ids(alone)))
-            known.update((w, known[w[:-1]] + known[w[-1]]) for w in closed)
-        return [b"".join([known[w] for w in words]) for words in split]
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
 
 
 @lru_cache(maxsize=1)
