@@ -58,8 +58,8 @@ class WordEncoder(dict):
         self.spelled = str.maketrans({c: "".join(piece for piece, _ in prepare(c)) for c in letters})
         # Other vocabularies may keep capitals or join letters and signs; all their words go to the library.
         self.direct = True
-        samples = ["".join(letters), "Été", "word.,", "ab'"]
-        self.direct = all(self._by_parts(w) == self._by_library(w) for w in samples)
+        self.direct = all(self[w] == self._by_library(w) for w in ("".join(letters), "Été", "word.,", "ab'"))
+        self.clear()
 
     def _by_library(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -10,7 +10,7 @@ import tokenizers
 
 from followrank.llm.piece_encoding import PieceEncoder, decode_pieces, encode_pieces
 from followrank.llm.simple8b import BLOCK, pack, unpack
-from followrank.llm.token_store import END_ID, read_token_store, write_token_store
+from followrank.llm.token_store import END_ID, WordEncoder, read_token_store, write_token_store
 from followrank.llm.vocabularies import default_vocabulary, vocabulary_bytes
 from followrank.session import work_dir
 from tests.llm.rows import empty_documents, odd_documents
@@ -46,6 +46,16 @@ def test_piece_table_round_trip(spark):
     assert encode_pieces(empty_documents(spark), PIECES).count() == 0
 
 
+def test_words_equal_the_library():
+    encoder, drawn = WordEncoder(vocabulary_bytes(WORDS)), random.Random(3)
+    signs = [chr(c) for c in range(32, 0x260)] + list("́̇Σ日😀 　") + list("abcdeABCDE  ''stredm.,\n\t\r") * 20
+    texts = ["It's we'll o'S", "<|endoftext|> a<|endoftext|>"] + ["".join(drawn.choices(signs, k=drawn.randint(0, 12))) for _ in range(20_000)]
+    expected = encoder.library.encode_batch_fast(texts, add_special_tokens=False)
+    assert encoder.direct
+    for text, ids, known in zip(texts, encoder.encode(texts), expected):
+        assert np.frombuffer(ids, "<u4").tolist() == known.ids, text
+
+
 def test_token_store_holds_all_ids_in_order(spark):
     docs, path = odd_documents(spark), work_dir(spark, "store-test")
     write_token_store(docs, path, WORDS)
