@@ -14,7 +14,7 @@ collapses to one partial row per map task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -91,39 +91,20 @@ def pair_counts(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _expand_copies(entries: Column) -> Column:
-    """array<struct<dst, copies>> sorted by dst -> array<bigint> with each dst repeated."""
-    return F.flatten(
-        F.transform(
-            F.array_sort(entries),
-            lambda e: F.array_repeat(e["dst"], e["copies"].cast("int")),
-        )
-    )
-
-
 def adjacency_lists(edges: DataFrame) -> DataFrame:
     """For every vertex, the ascending list of users it follows, repeats kept.
 
-    Vertices that follow nobody get an empty array. Copies of a pair are
-    counted before collecting, so the collected buffers hold distinct pairs.
-    One follower's list is one output row, so its size is that follower's
-    distinct followings; no other step holds a list.
+    Vertices that follow nobody get an empty array. One follower's list is one
+    output row, so one task holds all that follower's followings.
     """
-    pairs = pair_counts(edges)
-    entry = F.struct(F.col("dst"), F.col("copies"))
-    rows = pairs.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("src").alias("id"), entry.alias("entry")),
-                F.struct(F.col("dst").alias("id"), F.lit(None).cast(entry_type()).alias("entry")),
-            )
-        ).alias("r")
-    ).select("r.id", "r.entry")
-    return rows.groupBy("id").agg(
-        _expand_copies(F.collect_list("entry")).alias("followings")
+    ends = F.explode(
+        F.array(
+            F.struct(F.col("src").alias("id"), F.col("dst").alias("following")),
+            F.struct(F.col("dst").alias("id"), F.lit(None).cast("bigint").alias("following")),
+        )
+    ).alias("e")
+    return (
+        edges.select(ends)
+        .groupBy("e.id")
+        .agg(F.sort_array(F.collect_list("e.following")).alias("followings"))
     )
-
-
-def entry_type() -> str:
-    """Spark SQL type of one (dst, copies) list entry."""
-    return "struct<dst:bigint,copies:bigint>"

@@ -13,16 +13,18 @@ Physical design
 ---------------
 The loop runs over a narrow, flat form of the graph, never over lists:
 
-* ``links``: one row per distinct (src, dst) pair with its multiplicity, the
-  source's out-degree and a ``bucket``. Copies of a pair are collapsed once,
-  up front, so a pair recorded a million times costs one row.
+* ``links``: one row per distinct (src, dst) pair with its multiplicity and a
+  ``bucket``. Copies of a pair are collapsed once, up front, so a pair
+  recorded a million times costs one row.
 * ``vertex_table``: one row per vertex with its out-degree and ``buckets``.
 
 A source with many distinct followings is split over several buckets
 (``bucket = hash(dst) mod buckets``), and its rank row is replicated once per
-bucket on the rank side of the join. The join key is (src, bucket), so no
-join task ever holds more than ``hot_chunk`` pairs of one source, even when a
-single account follows a third of the graph.
+bucket on the rank side of the join. The join key is (src, bucket), so a join
+task holds about ``hot_chunk`` pairs of one source, even when a single account
+follows a third of the graph. Only the ``MOST_SPLIT`` widest sources are split,
+so their table can be broadcast whatever the graph; any other source has less
+than one in ``MOST_SPLIT`` of all pairs.
 
 Each round is then: rank rows (one per vertex, plus one per extra bucket)
 shuffle to the link partitions, each link emits ``rank / degree * copies``
@@ -61,12 +63,12 @@ DEFAULT_ROUNDS = 3
 # source is split into more buckets.
 DEFAULT_HOT_CHUNK = 1 << 17
 
+# Sources that are split into buckets, at most: those with the most distinct followings.
+MOST_SPLIT = 10_000
+
 # Bucket of the base link that carries each vertex's own row through a round.
 BASE_BUCKET = -1
 
-# Optional join strategy hint for the rank rows (for example "shuffle_hash").
-SENDER_JOIN_HINT = None
-
 # Runs longer than this persist the links and checkpoint ranks periodically.
 LAZY_ROUNDS = 5
 CHECKPOINT_EVERY = 5
@@ -124,32 +126,26 @@ def prepare_graph(edges: DataFrame, hot_chunk: int = DEFAULT_HOT_CHUNK) -> RankG
             ),
         )
     ).alias("e")
-    vertex_table = (
+    totals = (
         pairs.select(ends)
         .select("e.id", "e.out", "e.fanout")
         .groupBy("id")
         .agg(F.sum("out").alias("degree"), F.sum("fanout").alias("fanout"))
-        .select(
-            "id",
-            "degree",
-            F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(hot_chunk)))
-            .cast("int")
-            .alias("buckets"),
-        )
     )
-    sources = vertex_table.filter(F.col("degree") > 0).select(
-        F.col("id").alias("src"), "degree", "buckets"
+    split = F.broadcast(
+        totals.filter(F.col("fanout") > hot_chunk)
+        .orderBy(F.desc("fanout"), "id")
+        .limit(MOST_SPLIT)
+        .select("id", F.ceil(F.col("fanout") / F.lit(hot_chunk)).cast("int").alias("buckets"))
     )
-    pair_links = pairs.join(sources, "src").select(
+    vertex_table = totals.join(split, "id", "left").select(
+        "id", "degree", F.coalesce("buckets", F.lit(1)).alias("buckets")
+    )
+    pair_links = pairs.join(split.withColumnRenamed("id", "src"), "src", "left").select(
         "src",
-        F.when(F.col("buckets") > 1, F.pmod(F.xxhash64("dst"), F.col("buckets")))
-        .otherwise(F.lit(0))
-        .cast("int")
-        .alias("bucket"),
+        F.coalesce(F.pmod(F.xxhash64("dst"), F.col("buckets")), F.lit(0)).cast("int").alias("bucket"),
         "dst",
         "copies",
-        "degree",
-        "buckets",
     )
     # One base link per vertex (bucket -1, to itself) carries the vertex's own
     # row through the same join as its real links.
@@ -158,8 +154,6 @@ def prepare_graph(edges: DataFrame, hot_chunk: int = DEFAULT_HOT_CHUNK) -> RankG
         F.lit(BASE_BUCKET).alias("bucket"),
         F.col("id").alias("dst"),
         F.lit(0).cast("bigint").alias("copies"),
-        "degree",
-        "buckets",
     )
     return RankGraph(links=pair_links.unionByName(base_links), vertex_table=vertex_table)
 
@@ -197,12 +191,13 @@ def _sender_rows(ranks: DataFrame, with_base: bool) -> DataFrame:
     )
     if with_base:
         sending = F.concat(F.array(F.lit(BASE_BUCKET)), sending)
-    rows = ranks.select(
+    return ranks.select(
         F.col("id").alias("src"),
         F.col("rank").alias("sender_rank"),
+        "degree",
+        "buckets",
         F.explode(sending).alias("bucket"),
     )
-    return rows.hint(SENDER_JOIN_HINT) if SENDER_JOIN_HINT else rows
 
 
 def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
@@ -312,7 +307,10 @@ def pagerank(
     damping: float = DEFAULT_DAMPING,
     hot_chunk: int = DEFAULT_HOT_CHUNK,
 ) -> DataFrame:
-    """Every vertex's rank after ``rounds`` rounds: (id, rank)."""
+    """Every vertex's rank after ``rounds`` rounds: (id, rank).
+
+    Up to ``LAZY_ROUNDS`` rounds this only builds a plan; longer runs compute the ranks at once.
+    """
     return pagerank_state(edges, rounds, damping, hot_chunk).select("id", "rank")
 
 

@@ -10,8 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followrank.operators.graph import adjacency_lists, pair_counts
-from followrank.operators.ranking import DEFAULT_DAMPING, check_damping, damped
+from followrank.operators.graph import adjacency_lists
+from followrank.operators.ranking import (
+    DEFAULT_DAMPING,
+    MOST_SPLIT,
+    check_damping,
+    contributions,
+    damped,
+    initial_ranks,
+    prepare_graph,
+)
 
 EMPTY_IDS = "array<bigint>"
 
@@ -61,25 +69,28 @@ def state_step(state: DataFrame, damping: float = DEFAULT_DAMPING) -> DataFrame:
 
 
 def edge_contributions(edges: DataFrame) -> DataFrame:
-    """Round-0 contributions per edge: (src, dst, 1.0 / out-degree of src), repeats kept."""
+    """Round-0 contributions per edge: (src, dst, 1.0 / out-degree of src), repeats kept.
+
+    The edges of the ``MOST_SPLIT`` busiest followers stay where they are and
+    meet a broadcast table, so none of them lands in one task.
+    """
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
-    return edges.join(degree, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("degree")).alias("contribution")
+    busiest = F.broadcast(degree.orderBy(F.desc("degree"), "src").limit(MOST_SPLIT))
+    others = edges.join(busiest.select("src"), "src", "left_anti").join(degree, "src")
+    return (
+        edges.join(busiest, "src")
+        .unionByName(others)
+        .select("src", "dst", (F.lit(1.0) / F.col("degree")).alias("contribution"))
     )
 
 
 def incoming_rank(edges: DataFrame) -> DataFrame:
-    """Round-0 rank each followed user receives: (id, incoming), sum of 1.0 / out(src).
-
-    Copies are collapsed before the sum, so the join holds distinct pairs.
-    """
-    pairs = pair_counts(edges)
-    degree = pairs.groupBy("src").agg(F.sum("copies").alias("degree"))
+    """Round-0 rank each followed user receives: (id, incoming), sum of 1.0 / out(src)."""
+    graph = prepare_graph(edges)
     return (
-        pairs.join(degree, "src")
-        .select("dst", (F.lit(1.0) / F.col("degree") * F.col("copies")).alias("c"))
+        contributions(graph, initial_ranks(graph))
         .groupBy(F.col("dst").alias("id"))
-        .agg(F.sum("c").alias("incoming"))
+        .agg(F.sum("contribution").alias("incoming"))
     )
 
 

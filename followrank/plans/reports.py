@@ -416,7 +416,8 @@ def top_contributors(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = ranking.prepare_graph(read_follow_edges(spark, tables_dir))
     rounds = dict(ranking.rank_rounds(g, 3, 0.85))
     leaders = topk.top_ranks(rounds[3].select("id", "rank"), 5).select(F.col("id").alias("dst"))
-    given = ranking.contributions(g, rounds[2]).join(F.broadcast(leaders), "dst", "left_semi")
+    to_leaders = ranking.RankGraph(g.links.join(F.broadcast(leaders), "dst", "left_semi"), g.vertex_table)
+    given = ranking.contributions(to_leaders, rounds[2])
     best = topk.top_k_per_group(
         given.select(F.col("dst").alias("leader_id"), F.col("src").alias("follower_id"), "contribution"),
         ["leader_id"],

@@ -105,3 +105,17 @@ def test_approx_quantiles_close_in_position(spark):
     got = {r["q"]: r["rank"] for r in profile.approx_quantiles(df, "rank").collect()}
     for q, v in got.items():
         assert abs(v - q * 5000) <= 0.01 * 5000
+
+
+def test_rounds_share_one_shuffle_of_links(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        top = topk.top_ranks(ranking.pagerank(follow_edges(edges_frame(spark, MIXED)), 3), 5)
+        top.collect()
+        final = plan_text(top).split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_source = [line for line in final.splitlines() if "Exchange hashpartitioning(src" in line and "bucket" in line]
+    assert sum("ReusedExchange" in line for line in by_source) == 2
+    assert sum("ReusedExchange" not in line for line in by_source) == 4  # the ranks of three rounds, and the links
