@@ -17,7 +17,6 @@ import sys
 from pyspark.sql import SparkSession
 
 from followrank.plans.jobs import top_influencers
-from followrank.sources.snapshots import DEFAULT_PARTITIONS
 
 
 def parser() -> argparse.ArgumentParser:
@@ -29,7 +28,7 @@ def parser() -> argparse.ArgumentParser:
     job.add_argument("--rounds", type=int, default=3)
     job.add_argument("--damping", type=float, default=0.85)
     job.add_argument("--top", type=int, default=5)
-    job.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS)
+    job.add_argument("--partitions", type=int, help="files of each snapshot; default: the session's shuffle partitions")
     return p
 
 

@@ -46,11 +46,14 @@ def state_contributions(state: DataFrame) -> DataFrame:
     )
 
 
-def state_step(state: DataFrame, damping: float = DEFAULT_DAMPING) -> DataFrame:
+def state_step(
+    state: DataFrame, damping: float = DEFAULT_DAMPING, partitions: int | None = None
+) -> DataFrame:
     """One round over a state frame, carrying every list forward, sorted ascending.
 
     Every id with a row or named in any list gets a row; an id found only in
-    lists gets an empty list. One row per id in the input is assumed.
+    lists gets an empty list. One row per id in the input is assumed. With
+    ``partitions``, the result has that many, placed by id.
     """
     check_damping(damping)
     sums = (
@@ -58,7 +61,13 @@ def state_step(state: DataFrame, damping: float = DEFAULT_DAMPING) -> DataFrame:
         .groupBy(F.col("dst").alias("id"))
         .agg(F.sum("contribution").alias("incoming"))
     )
-    joined = state.select("id", "followings").join(sums, "id", "full")
+    lists = state.select("id", "followings")
+    if partitions:
+        lists, sums = (side.repartition(partitions, "id") for side in (lists, sums))
+    joined = lists.join(sums, "id", "full")
+    if partitions:
+        # A join never has fewer partitions than the session's shuffles.
+        joined = joined.coalesce(partitions)
     return joined.select(
         "id",
         damped(F.coalesce(F.col("incoming"), F.lit(0.0)), damping).alias("rank"),

@@ -87,20 +87,29 @@ def preprocess_snapshot(
     return read_state(spark, iteration_path(root, 0))
 
 
+def _file_count(spark: SparkSession, partitions: int | None) -> int:
+    return partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def iterate_snapshot(
     spark: SparkSession,
     root: str,
     iteration: int,
     damping: float = DEFAULT_DAMPING,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One round from ``iteration-<i>`` to ``iteration-<i+1>``; the input is left unchanged.
 
-    Returns the new state as read back from disk.
+    The new snapshot has ``partitions`` files, by default as many as the session
+    has shuffle partitions. Returns the new state as read back from disk.
     """
-    source = iteration_path(root, iteration)
     target = iteration_path(root, iteration + 1)
-    write_state(state_step(read_state(spark, source), damping), target, partitions)
+    # Lists and contributions both come from these lines, which are parsed once.
+    state = read_state(spark, iteration_path(root, iteration)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_state(state_step(state, damping, _file_count(spark, partitions)), target, None)
+    finally:
+        state.unpersist()
     _record(spark, root, iteration + 1)
     return read_state(spark, target)
 
@@ -147,7 +156,7 @@ def last_complete_iteration(spark: SparkSession, root: str) -> int | None:
 
 
 def _finish(
-    spark: SparkSession, root: str, start: int, rounds: int, damping: float, k: int, partitions: int
+    spark: SparkSession, root: str, start: int, rounds: int, damping: float, k: int, partitions: int | None
 ) -> DataFrame:
     for t in range(start, rounds):
         iterate_snapshot(spark, root, t, damping, partitions)
@@ -161,7 +170,7 @@ def run_ranking_job(
     rounds: int = DEFAULT_ROUNDS,
     damping: float = DEFAULT_DAMPING,
     k: int = DEFAULT_K,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The whole job with snapshots: text edges to ``iteration-0..n`` and ``result`` under root.
 
@@ -171,7 +180,7 @@ def run_ranking_job(
     check_rounds(rounds)
     check_damping(damping)
     check_k(k)
-    preprocess_snapshot(spark, path, root, partitions)
+    preprocess_snapshot(spark, path, root, _file_count(spark, partitions))
     return _finish(spark, root, 0, rounds, damping, k, partitions)
 
 
@@ -181,7 +190,7 @@ def resume_ranking(
     rounds: int = DEFAULT_ROUNDS,
     damping: float = DEFAULT_DAMPING,
     k: int = DEFAULT_K,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Finish a stopped run from its last complete snapshot; earlier snapshots are untouched.
 
@@ -210,7 +219,7 @@ def top_influencers(
     rounds: int = DEFAULT_ROUNDS,
     damping: float = DEFAULT_DAMPING,
     k: int = DEFAULT_K,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Edge-list text to the k top-ranked users.
 

@@ -93,19 +93,25 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     return parse_rank_lines(lines, "line", "file_name", keep=["iteration"])
 
 
-def state_lines(state: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """Snapshot text lines of a state frame, hash-partitioned by id and sorted by id."""
-    if partitions < 1:
+def state_lines(state: DataFrame, partitions: int | None = DEFAULT_PARTITIONS) -> DataFrame:
+    """Snapshot text lines of a state frame, hash-partitioned by id and sorted by id.
+
+    None keeps the partitions that the frame has.
+    """
+    if partitions is not None and partitions < 1:
         raise ValueError("partitions must be at least 1")
+    placed = state if partitions is None else state.repartition(partitions, "id")
     return (
-        state.repartition(partitions, "id")
-        .sortWithinPartitions("id")
+        placed.sortWithinPartitions("id")
         .select(format_state_line("id", "rank", "followings").alias("value"))
     )
 
 
-def write_state(state: DataFrame, path: str, partitions: int = DEFAULT_PARTITIONS) -> None:
-    """Save a state frame (id, rank, followings) as a snapshot folder, replacing it."""
+def write_state(state: DataFrame, path: str, partitions: int | None = DEFAULT_PARTITIONS) -> None:
+    """Save a state frame (id, rank, followings) as a snapshot folder, replacing it.
+
+    It gets one file for each of ``partitions``, or of the frame's own if None.
+    """
     state_lines(state, partitions).write.mode("overwrite").text(path)
 
 
