@@ -17,14 +17,13 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followrank.llm.components import components
-from followrank.llm.tables import join_groups, read_table, saved, text_or_empty
+from followrank.llm.tables import join_groups, read_table, saved, text_blocks, text_or_empty
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
@@ -57,14 +56,20 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > len(rows)).view(">i8")[0])
 
 
-def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The SimHash of a text column, as a long."""
+def fingerprints(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``id, print``: the SimHash of every text, as a long; a null text is read as empty."""
 
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+    def simhash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.columns
+            for part in text_blocks(texts):
+                prints = [fingerprint(t, shingle_words) for t in texts[part].to_pylist()]
+                yield pa.RecordBatch.from_arrays([ids[part], pa.array(prints, pa.int64())], ["id", "print"])
 
-    return simhash(text)
+    rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    return rows.mapInArrow(simhash, f"id {rows.schema['id'].dataType.simpleString()}, print long")
 
 
 def _variants(print_: Column) -> Column:
@@ -197,10 +202,7 @@ def near_duplicates(
     which links like any other. Repeated rows each come back; an empty table
     gives an empty result; other columns are ignored.
     """
-    marked = saved(
-        docs.select(F.col(id_col).alias("id"), fingerprints(text_or_empty(text_col), shingle_words).alias("print")),
-        "fingerprints",
-    )
+    marked = saved(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     distinct = saved(marked.groupBy("print").agg(F.count("*").alias("size"), F.min("id").alias("first_id")), "distinct-fingerprints")
     roots = components(fingerprint_links(distinct.select("print"), most_bits)).withColumnRenamed("node", "print")
     rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
