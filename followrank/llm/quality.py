@@ -145,14 +145,17 @@ def quality_scores(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
 
 
 def good_documents(docs: DataFrame, model: Model, least: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows whose text scores at least ``least``, with all their columns."""
+    """The rows whose text scores at least ``least``, with all their columns; null counts as the empty text."""
+    place = docs.columns.index(text_col)
 
-    @F.pandas_udf("double")
-    def score(texts):
-        parts = [score_texts(texts.iloc[p].tolist(), model) for p in text_blocks(pa.array(texts, pa.string()))]
-        return texts.iloc[:0].astype(float) if not parts else type(texts)(np.concatenate(parts))
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(place).fill_null("")
+            for part in text_blocks(texts):
+                scores = score_texts(texts[part].to_pylist(), model)
+                yield batch.slice(part.start, part.stop - part.start).filter(pa.array(scores >= least))
 
-    return docs.filter(score(text_or_empty(text_col)) >= least)
+    return docs.mapInArrow(good, docs.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
