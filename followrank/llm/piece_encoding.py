@@ -169,54 +169,66 @@ def _library(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
-def _per_block(load: Callable, convert: Callable[..., pa.Array], model: Broadcast, column: str) -> Callable:
-    """A ``mapInArrow`` function that replaces the last column by what ``convert`` makes of it, block by block."""
+def _per_block(load: Callable, convert: Callable[..., list[pa.Array]], model: Broadcast, made: list[str]) -> Callable:
+    """A ``mapInArrow`` function that replaces the last column by those that ``convert`` makes of it, block by block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = load(model.value)
         for batch in batches:
             for part in text_blocks(batch.column(batch.num_columns - 1)):
                 rows = batch.slice(part.start, part.stop - part.start)
-                made = convert(loaded, rows.column(rows.num_columns - 1).to_pylist())
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], made], [*rows.schema.names[:-1], column])
+                columns = convert(loaded, rows.column(rows.num_columns - 1).to_pylist())
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *columns], [*rows.schema.names[:-1], *made])
 
     return run
 
 
-def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _ids(encoder: PieceEncoder, texts: list[str]) -> list[bytes]:
+    begin, end = (np.array([i], "<u4").tobytes() for i in (encoder.library.bos_id(), encoder.library.eos_id()))
+    return [begin + encoder.encode(t) + end for t in texts]
+
+
+def _texts(library: sentencepiece.SentencePieceProcessor, ids: list[bytes]) -> list[str]:
+    return [library.decode(np.frombuffer(i, "<u4").tolist()) for i in ids]
+
+
+def encode_pieces(
+    docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """``id_col, ids``: each text's token ids with begin and end, as little-endian unsigned 32-bit integers.
 
-    A null text is read as empty and gives begin and end alone. Texts of any
-    length are encoded whole. Rows come back as they are, repeated or not;
-    other columns are ignored.
+    With ``decoded``, also ``text``: what the library decodes from these ids,
+    in the same pass. A null text is read as empty and gives begin and end
+    alone. Texts of any length are encoded whole. Rows come back as they are,
+    repeated or not; other columns are ignored.
     """
     model = docs.sparkSession.sparkContext.broadcast(vocabulary_bytes(model_path))
 
-    def convert(encoder: PieceEncoder, texts: list[str]) -> pa.Array:
-        begin, end = (np.array([i], "<u4").tobytes() for i in (encoder.library.bos_id(), encoder.library.eos_id()))
-        return pa.array([begin + encoder.encode(t) + end for t in texts], pa.binary())
+    def convert(encoder: PieceEncoder, texts: list[str]) -> list[pa.Array]:
+        ids = _ids(encoder, texts)
+        return [pa.array(ids, pa.binary()), *([pa.array(_texts(encoder.library, ids), pa.string())] if decoded else [])]
 
     rows = docs.select(id_col, text_or_empty(text_col).alias("text"))
-    id_type = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(_per_block(_encoder, convert, model, "ids"), f"`{id_col}` {id_type}, ids binary")
+    made = {"ids": "binary"} | ({"text": "string"} if decoded else {})
+    schema = ", ".join([f"`{id_col}` {rows.schema[0].dataType.simpleString()}", *map(" ".join, made.items())])
+    return rows.mapInArrow(_per_block(_encoder, convert, model, list(made)), schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, id_col: str = "doc_id") -> DataFrame:
     """``id_col, ids, text``: the text that the library decodes from ``ids``."""
     model = encoded.sparkSession.sparkContext.broadcast(vocabulary_bytes(model_path))
-
-    def convert(library: sentencepiece.SentencePieceProcessor, ids: list[bytes]) -> pa.Array:
-        return pa.array([library.decode(np.frombuffer(i, "<u4").tolist()) for i in ids], pa.string())
-
     rows = encoded.select(id_col, "ids", F.col("ids").alias("text"))
     id_type = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(_per_block(_library, convert, model, "text"), f"`{id_col}` {id_type}, ids binary, text string")
+
+    def convert(library: sentencepiece.SentencePieceProcessor, ids: list[bytes]) -> list[pa.Array]:
+        return [pa.array(_texts(library, ids), pa.string())]
+
+    return rows.mapInArrow(_per_block(_library, convert, model, ["text"]), f"`{id_col}` {id_type}, ids binary, text string")
 
 
 def piece_round_trip(docs: DataFrame, model_path: str) -> DataFrame:
     """Length and hash of each document's ids, and the hash of the text decoded from them."""
-    decoded = decode_pieces(encode_pieces(docs, model_path), model_path)
-    return decoded.select(
+    return encode_pieces(docs, model_path, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
