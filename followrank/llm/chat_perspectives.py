@@ -28,7 +28,7 @@ def _rendered(turn: Column, assistant: Column) -> Column:
 
 
 def perspectives(turns: DataFrame, part_turns: int = PART_TURNS, speaker_col: str = "role") -> DataFrame:
-    """``conv_id, part, assistant, text, learned``: each part of each dialogue, for everyone who speaks in it.
+    """``conv_id, part, assistant, text, learned``: each part of each dialogue, for everyone who speaks in the dialogue.
 
     ``turns`` has ``conv_id, turn, text`` and the speaker. ``learned`` lists the
     spans ``(start, end)`` of the assistant's words in ``text``, in code points,
@@ -36,7 +36,9 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS, speaker_col: st
     exact repeats count once. A null speaker is "unknown", a null text is empty.
     A turn without a number has no place in a dialogue and makes a part of its
     own, as its text says, numbered below zero. Turn numbers bound the size of a
-    part, however long a dialogue is.
+    part, however long a dialogue is. Each participant's parts together hold the
+    whole dialogue; where they are silent, there is nothing to learn. A dialogue
+    of narrators alone has no sides.
     """
     rows = turns.select(
         "conv_id",
@@ -48,8 +50,9 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS, speaker_col: st
         ).alias("turn"),
     )
     parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("turn")).alias("turns"))
-    speakers = F.array_except(F.array_distinct(F.transform("turns", lambda t: t["speaker"])), F.array(*map(F.lit, NARRATORS)))
-    sides = parts.withColumn("assistant", F.explode(speakers))
+    speakers = rows.select(F.col("conv_id").alias("spoken_in"), F.col("turn.speaker").alias("assistant")).distinct()
+    participants = speakers.filter(~F.col("assistant").isin(*NARRATORS))
+    sides = parts.join(participants, F.col("conv_id").eqNullSafe(F.col("spoken_in")))
     pieces = sides.withColumn("pieces", F.transform("turns", lambda t: _rendered(t, F.col("assistant"))))
     # The end of every turn, as a running sum of lengths.
     ends = F.transform(
