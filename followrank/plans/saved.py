@@ -8,19 +8,26 @@ from there, so what is checked is what was written.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from followrank.functions.text import field
 from followrank.operators import imports, ranking, state, topk
 from followrank.operators.graph import follow_edges
 from followrank.operators.incremental import update_ranks
 from followrank.plans import jobs
+from followrank.plans.reports import PAGERANK_HISTORY_SQL
 from followrank.session import work_dir
 from followrank.sources import fs
+from followrank.sources.edge_text import read_text_lines
 from followrank.sources.snapshots import (
     DEFAULT_PARTITIONS,
+    ITERATION_PATTERN,
+    parse_rank_lines,
     parse_state_lines,
     read_ranks,
+    read_state,
     write_legacy_state,
     write_state,
     write_top_ranks,
@@ -205,26 +212,46 @@ def incremental_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return update_ranks(history, old_edges, new_edges, 3, 0.85).select("id", "rank")
 
 
-# Round-0 lines with the part-r file that the Hadoop hash partitioner (16 reducers) puts them in.
-LEGACY_LAYOUT_SNAPSHOT_SQL = """WITH e AS (SELECT follower_id AS src, user_id AS dst FROM follows),
+# The lines of rounds 0 to 3 with their place: the Hadoop hash partitioner (16 reducers) names an id's part-r file.
+LEGACY_LAYOUT_SNAPSHOT_SQL = f"""WITH history AS ({PAGERANK_HISTORY_SQL}),
+e AS (SELECT follower_id AS src, user_id AS dst FROM follows),
 v AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
 adj AS (SELECT v.id, coalesce(string_agg(e.dst::VARCHAR || ',', '' ORDER BY e.dst), ',') AS followings
-        FROM v LEFT JOIN e ON e.src = v.id GROUP BY v.id)
-SELECT 'part-r-' || lpad(((id & 2147483647) % 16)::VARCHAR, 5, '0') AS file_name,
-       concat(id, chr(9), '1.0 ', followings) AS line FROM adj"""
+        FROM v LEFT JOIN e ON e.src = v.id GROUP BY v.id),
+placed AS (SELECT *, 'part-r-' || lpad(((id & 2147483647) % 16)::VARCHAR, 5, '0') AS file_name FROM history JOIN adj USING (id))
+SELECT iteration, file_name, row_number() OVER (PARTITION BY iteration, file_name ORDER BY id) AS line_no, id, rank, followings
+FROM placed"""
 
 
 def legacy_layout_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The round-0 state of follows saved in the classic ``part-r-NNNNN`` layout, read back.
+    """The states of follows after rounds 0 to 3 saved in the classic ``part-r-NNNNN`` layout, read back.
 
-    Returns (file_name, line): every line with the name of the file holding it.
+    Each round reads the previous snapshot from disk. Returns (iteration,
+    file_name, line_no, id, rank, followings): every line with its place, its
+    list as written.
     """
     root = work_dir(spark, "legacy-snapshot")
-    staging = f"{root}/staging"
-    target = f"{root}/iteration-0"
-    s0 = state.initial_state_from_edges(read_follow_edges(spark, tables_dir))
-    write_legacy_state(s0, target, staging)
-    fs.remove_own_folder(spark, staging)
-    return spark.read.text(target).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
+
+    def write(snapshot: DataFrame, t: int) -> None:
+        staging = f"{root}/staging-{t}"
+        write_legacy_state(snapshot, jobs.iteration_path(root, t), staging)
+        fs.remove_own_folder(spark, staging)
+
+    write(state.initial_state_from_edges(read_follow_edges(spark, tables_dir)), 0)
+    for t in range(ranking.DEFAULT_ROUNDS):
+        # Lists and contributions both come from these lines, which are parsed once.
+        previous = read_state(spark, jobs.iteration_path(root, t)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write(state.state_step(previous), t + 1)
+        finally:
+            previous.unpersist()
+    lines = read_text_lines(spark, f"{root}/iteration-*").select(
+        F.regexp_extract("file_name", ITERATION_PATTERN, 1).cast("int").alias("iteration"),
+        F.substring_index("file_name", "/", -1).alias("file_name"),
+        "line_no",
+        field("line", 2).alias("followings"),
+        "line",
+    )
+    return parse_rank_lines(lines, "line", "file_name", keep=["iteration", "file_name", "line_no", "followings"]).select(
+        "iteration", "file_name", "line_no", "id", "rank", "followings"
     )

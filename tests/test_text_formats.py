@@ -174,3 +174,19 @@ def test_legacy_layout_places_ids_like_the_hash_partitioner(spark, tmp_path):
         assert [int(x.split("\t")[0]) for x in lines] == want
     with pytest.raises(FileExistsError):
         write_legacy_state(frame, str(target), str(tmp_path / "staging2"))
+
+
+def test_legacy_layout_holds_every_round(spark, tmp_path):
+    from followrank.plans.saved import legacy_layout_snapshot
+
+    big = 4294967296
+    follows = [(-1, big), (-1, big), (-1, 16), (big, 16)]
+    spark.createDataFrame(follows, "user_id bigint, follower_id bigint").write.parquet(str(tmp_path / "follows.parquet"))
+    got = {(r["iteration"], r["id"]): tuple(r)[1:3] + tuple(r)[4:] for r in legacy_layout_snapshot(spark, str(tmp_path)).collect()}
+    ranks, want = {-1: 1.0, 16: 1.0, big: 1.0}, {}
+    for t in range(4):
+        want[t, 16] = ("part-r-00000", 1, pytest.approx(ranks[16]), f"-1,{big},")
+        want[t, big] = ("part-r-00000", 2, pytest.approx(ranks[big]), "-1,-1,")
+        want[t, -1] = ("part-r-00015", 1, pytest.approx(ranks[-1]), ",")
+        ranks = {-1: 0.15 + 0.85 * (ranks[big] + ranks[16] / 2), 16: 0.15, big: 0.15 + 0.85 * ranks[16] / 2}
+    assert got == want
