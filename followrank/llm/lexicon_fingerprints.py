@@ -5,7 +5,8 @@ unique, so only terms within a band of inverse document frequency count. The
 band's terms form the lexicon, from which random subsets are drawn. A document's
 distinct terms in a subset, sorted, are hashed to one part of its fingerprint.
 An edit changes only the parts whose subsets hold a changed term. Subsets come
-in three sizes, so that long texts too have parts with few terms.
+in three sizes, so that long texts too have parts with few terms. About half of
+the lexicon is in no subset; a text with such terms only is known by all of them.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def _code(subset: Column, hashed: Column) -> Column:
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, text_col: str = "text") -> DataFrame:
-    """``term, code`` for every subset that a term of the band is in, from all documents.
+    """``term, code`` for every subset that a term of the band is in, or else for the number ``SUBSETS``, from all documents.
 
     A term in the band is in at least one of ``e ** idf_band[1]`` documents, so
     there are at most that many times the mean number of distinct terms of a
@@ -55,7 +56,8 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, tex
     )
     return saved(
         counted.filter((F.col("term") != "") & F.col("count").between(low, high))
-        .select("term", F.explode(F.array_compact(drawn)).alias("subset"))
+        .select("term", F.array_compact(drawn).alias("subsets"))
+        .select("term", F.explode(F.when(F.size("subsets") == 0, F.array(F.lit(SUBSETS))).otherwise(F.col("subsets"))).alias("subset"))
         .select("term", _code(F.col("subset"), F.xxhash64("term")).alias("code")),
         "lexicon",
     )
@@ -66,7 +68,8 @@ def lexicon_fingerprints(
 ) -> DataFrame:
     """``id_col``, the ``carried`` columns and ``fingerprint``: a hash for each lexicon subset, comma-separated, empty where the text has no term.
 
-    A text without any lexicon term has a hash of the whole text instead, after
+    A text whose lexicon terms are in no subset has a hash of these terms instead,
+    after a tilde. One without any lexicon term has a hash of the whole text, after
     an equals sign; null counts as the empty text. Equal texts have equal
     fingerprints. Rows that repeat id, text and carried columns come once.
     """
@@ -88,7 +91,9 @@ def lexicon_fingerprints(
         F.col("id").alias(id_col),
         *carried,
         F.lower(
-            F.when(F.size("codes") == 0, F.concat(F.lit("="), F.lpad(F.hex("whole"), 16, "0"))).otherwise(F.array_join(as_text, ","))
+            F.when(F.size("codes") == 0, F.concat(F.lit("="), F.lpad(F.hex("whole"), 16, "0")))
+            .when(F.shiftright(F.get("codes", F.lit(0)), 56) == SUBSETS, F.concat(F.lit("~"), F.lpad(F.hex(F.xxhash64("codes")), 16, "0")))
+            .otherwise(F.array_join(as_text, ","))
         ).alias("fingerprint"),
     )
 

@@ -70,6 +70,14 @@ def test_fingerprints_change_with_the_text_only(spark):
     assert lexicon_fingerprints(empty_documents(spark), lexicon).count() == 0
 
 
+def test_terms_in_no_subset_count_where_there_are_no_others(spark):
+    texts = [(2 * i + k, text) for i in range(40) for k, text in enumerate((f"w{i}", f"W{i}!"))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r["doc_id"]: r["fingerprint"] for r in lexicon_fingerprints(docs, build_lexicon(docs)).collect()}
+    assert all(got[2 * i] == got[2 * i + 1] for i in range(40))
+    assert len(set(got.values())) == 40 and {f[0] for f in got.values()} > {"~"}
+
+
 def test_likeness_counts_used_parts(spark):
     pairs = [("a,,b", "a,,c", 0.5), ("a,,", "a,,", 1.0), ("=x", "=y", 0.0), ("a,b,", "=y", 0.0)]
     got = spark.createDataFrame(pairs, "a string, b string, want double").select(likeness(F.col("a"), F.col("b")), "want").collect()
