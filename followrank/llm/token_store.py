@@ -85,7 +85,7 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: bytes) -> WordEncoder:
+def shared_encoder(vocabulary: bytes) -> WordEncoder:
     """The encoder of this process; it lives on between tasks."""
     return WordEncoder(vocabulary)
 
@@ -105,7 +105,7 @@ def write_token_store(
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id").select(F.spark_partition_id().alias("shard"), "id", "text")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = _encoder(vocabulary.value), 0
+        encoder, before = shared_encoder(vocabulary.value), 0
         for batch in batches:
             for part in text_blocks(batch.column(2)):
                 rows = batch.slice(part.start, part.stop - part.start)
