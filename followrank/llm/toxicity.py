@@ -46,7 +46,8 @@ INSULT_ODDS = 4.0
 #: Signs that stand in for letters.
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
 
-ODD_WORD = re.compile(r"[^\W\d_]+(?:[\d@$*]+[^\W\d_]+)+")
+#: Letters with signs or digits between them. A match starts where letters start, so a long word is tried once.
+ODD_WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:[\d@$*]++[^\W\d_]++)+")
 EDGES = ".,;:!?\"'()[]«»¡¿-"
 SIGNS = np.frombuffer(b"!?*#.,", np.uint8)
 NEAR = 3
