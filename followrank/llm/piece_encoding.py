@@ -28,8 +28,11 @@ from followrank.llm.vocabularies import default_vocabulary, vocabulary_bytes
 
 SPACE = "▁"
 
-#: Word encodings, and pairs of pieces, that a process remembers, at most.
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 400_000, 200_000
+#: Word encodings, and pairs of pieces, that a process remembers, at most, and characters of a word that it remembers.
+REMEMBERED_WORDS, REMEMBERED_PAIRS, REMEMBERED_CHARS = 400_000, 200_000, 64
+
+#: Failed places that are kept behind the current one. Forgetting older ones can cost time, but never changes the result.
+FAILED_BEHIND = 1024
 
 
 class PieceEncoder:
@@ -67,6 +70,7 @@ class PieceEncoder:
             self.longest[piece], self.shorter[piece] = piece, inner
         # Two characters that no piece holds side by side are never merged, so a word falls apart between them.
         self.pairs = {piece[i : i + 2] for piece in self.score for i in range(len(piece) - 1)}
+        self.most_chars = max(map(len, self.longest))
         self.fits: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
@@ -94,16 +98,19 @@ class PieceEncoder:
         """The pieces of a word; characters outside the vocabulary stand alone."""
         longest_match, longest, shorter, fits = self.matches.longest_prefix, self.longest, self.shorter, self.fits
         taken: list[str] = []
-        at, failed, size = 0, 0, len(word)
+        most, size = self.most_chars, len(word)
+        # Bit i of ``failed`` marks the place ``first + i``.
+        at = failed = first = 0
         piece = None
         while at < size:
             if piece is None:
-                rest = word[at:]
+                rest = word[at : at + most]
                 piece = longest.get(rest[: longest_match(rest)], "")
                 if not piece:  # no piece has this character, so nothing merges across it
                     return taken + [word[at]] + (self.pieces(word[at + 1 :]) if at + 1 < size else [])
             while piece and (
-                failed >> (at + len(piece)) & 1
+                failed
+                and failed >> (at + len(piece) - first) & 1
                 or taken
                 and not (fits[pair] if (pair := (taken[-1], piece)) in fits else self.compatible(*pair))
             ):
@@ -113,10 +120,18 @@ class PieceEncoder:
                 at += len(piece)
                 piece = None
             else:
-                failed |= 1 << at
+                if not failed:
+                    first = at
+                elif at - first > 2 * FAILED_BEHIND:
+                    failed >>= at - first - FAILED_BEHIND
+                    first = at - FAILED_BEHIND
+                failed |= 1 << at - first
                 last = taken.pop()
                 at -= len(last)
                 piece = shorter[last]
+                if at < first:
+                    failed <<= first - at
+                    first = at
         return taken
 
     def word_ids(self, word: str) -> bytes:
@@ -128,7 +143,9 @@ class PieceEncoder:
         for start, end in zip([0, *cuts], [*cuts, None]):
             part = word[start:end]
             if (found := known.get(part)) is None:
-                found = known[part] = self._fragment_ids(part)
+                found = self._fragment_ids(part)
+                if len(part) <= REMEMBERED_CHARS:
+                    known[part] = found
             ids.append(found)
         return b"".join(ids)
 
@@ -152,10 +169,14 @@ class PieceEncoder:
         except KeyError:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
+            ids = []
             for word in words:
-                if word not in known:
-                    known[word] = self.word_ids(word)
-            return b"".join([known[w] for w in words])
+                if (found := known.get(word)) is None:
+                    found = self.word_ids(word)
+                    if len(word) <= REMEMBERED_CHARS:
+                        known[word] = found
+                ids.append(found)
+            return b"".join(ids)
 
 
 @lru_cache(maxsize=1)
