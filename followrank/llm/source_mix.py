@@ -160,7 +160,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     takes = (
         mix_sources(docs, id_col=id_col, text_col=text_col, **options)
         .groupBy(F.col(id_col).alias("taken_id"))
-        .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"))
+        .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times"))
         .filter("times > 0")
         .select("taken_id", F.explode(F.expr("sequence(1, times)")).alias("time"))
     )
