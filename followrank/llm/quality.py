@@ -22,6 +22,9 @@ from followrank.llm.tables import held_out, labelled_sample, read_table, text_bl
 #: Bytes of text in a passage.
 PASSAGE_BYTES = 512
 
+#: Passages whose characters are counted at once.
+COUNTED_PASSAGES = 2048
+
 #: Labelled documents that the model learns from, at most.
 TRAINING_DOCS = 6000
 
@@ -52,8 +55,11 @@ def passage_features(text: str) -> np.ndarray:
     raw = text.encode("utf-8", "replace")
     parts = [raw[i : i + PASSAGE_BYTES] for i in range(0, len(raw), PASSAGE_BYTES)] or [b""]
     rows = np.zeros((len(parts), FEATURES))
-    kinds = CLASSES[np.frombuffer(raw, np.uint8)] + np.arange(len(raw)) // PASSAGE_BYTES * FEATURES
-    rows += np.bincount(kinds, minlength=rows.size).reshape(rows.shape)
+    for at in range(0, len(parts), COUNTED_PASSAGES):
+        some = rows[at : at + COUNTED_PASSAGES]
+        part = np.frombuffer(raw, np.uint8)[at * PASSAGE_BYTES : (at + len(some)) * PASSAGE_BYTES]
+        kinds = CLASSES[part] + np.arange(part.size) // PASSAGE_BYTES * FEATURES
+        some += np.bincount(kinds, minlength=some.size).reshape(some.shape)
     for row, part in zip(rows, parts):
         words = part.split()
         n = max(len(words), 1)

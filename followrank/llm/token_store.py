@@ -28,8 +28,8 @@ from followrank.session import work_dir
 #: The id that ends each document.
 END_ID = 2
 
-#: Word encodings that a process remembers, at most.
-REMEMBERED_WORDS = 1_000_000
+#: Word encodings that a process remembers, at most, and characters of a word that it remembers.
+REMEMBERED_WORDS, REMEMBERED_CHARS = 1_000_000, 64
 
 #: A word of Latin letters in lower case, and the signs after it.
 LETTERS = "a-zß-öø-ɏ"
@@ -74,7 +74,9 @@ class WordEncoder(dict):
         return b"".join([t.id.to_bytes(4, "little") for t in self.merge(letters.translate(self.spelled))])
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._by_parts(word) if self.direct else self._by_library(word)
+        ids = self._by_parts(word) if self.direct else self._by_library(word)
+        if len(word) <= REMEMBERED_CHARS:
+            self[word] = ids
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:

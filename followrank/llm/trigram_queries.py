@@ -61,7 +61,7 @@ def _strings(nodes) -> tuple[set[str] | None, Clauses]:
                 part = strings | {""}
             elif low:
                 close(strings)
-        elif kind is kinds.AT:
+        elif kind in (kinds.AT, kinds.ASSERT, kinds.ASSERT_NOT):  # these match places, not characters
             part = {""}
         joined = None if runs is None or part is None or len(runs) * len(part) > MOST_STRINGS else {a + b for a, b in product(runs, part)}
         if joined is None:
