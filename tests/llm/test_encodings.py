@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from followrank.llm import piece_encoding
 from followrank.llm.piece_encoding import PieceEncoder, decode_pieces, encode_pieces
 from followrank.llm.simple8b import BLOCK, pack, unpack
 from followrank.llm.token_store import END_ID, WordEncoder, read_token_store, write_token_store
@@ -37,6 +38,19 @@ def test_pieces_equal_the_library():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text), text
 
 
+def test_long_words_equal_the_library():
+    encoder, drawn = PieceEncoder(vocabulary_bytes(PIECES)), random.Random(6)
+    for letters, size in (("acgt", 300_000), ("ab", 50_000), ("the", 50_000), ("漢字a", 20_000)):
+        word = "".join(drawn.choices(letters, k=size))
+        assert np.frombuffer(encoder.encode(word), "<u4").tolist() == encoder.library.encode(word)
+        assert max(map(len, encoder.known), default=0) <= 64
+
+
+def test_forgotten_failures_change_nothing(monkeypatch):
+    monkeypatch.setattr(piece_encoding, "FAILED_BEHIND", 1)
+    test_pieces_equal_the_library()
+
+
 def test_piece_table_round_trip(spark):
     docs, library = odd_documents(spark), sentencepiece.SentencePieceProcessor(model_file=PIECES)
     got = decode_pieces(encode_pieces(docs, PIECES), PIECES).collect()
