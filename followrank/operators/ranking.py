@@ -30,10 +30,10 @@ Each round is then: rank rows (one per vertex, plus one per extra bucket)
 shuffle to the link partitions, each link emits ``rank / degree * copies``
 to its destination, and a grouped sum with map-side partial aggregation
 shuffles at most one row per destination per map task. Every vertex also
-has a base link to itself (bucket -1) that carries its own row, with a zero
-contribution, through the same join and aggregation, so every vertex gets
-its new rank without a second join and each round reads the previous
-ranks exactly once; an unpopular vertex gets exactly ``1.0 - d``. A
+sends a row to a bucket without links (bucket -1). An outer join keeps it, and
+it carries the vertex's own row, with a zero contribution, into the same sum.
+So every vertex gets its new rank without a second join and each round reads
+the previous ranks exactly once; an unpopular vertex gets exactly ``1.0 - d``. A
 heavily followed user therefore costs one partial sum per map task, not one
 row per follower.
 
@@ -66,7 +66,7 @@ DEFAULT_HOT_CHUNK = 1 << 17
 # Sources that are split into buckets, at most: those with the most distinct followings.
 MOST_SPLIT = 10_000
 
-# Bucket of the base link that carries each vertex's own row through a round.
+# A bucket without links: what a vertex sends there comes back to itself.
 BASE_BUCKET = -1
 
 # Runs longer than this persist the links and checkpoint ranks periodically.
@@ -133,13 +133,14 @@ def prepare_graph(edges: DataFrame, hot_chunk: int = DEFAULT_HOT_CHUNK) -> RankG
         .agg(F.sum("out").alias("degree"), F.sum("fanout").alias("fanout"))
     )
     split = F.broadcast(
+        # Both uses of the totals read the same columns, so that they are computed once.
         totals.filter(F.col("fanout") > hot_chunk)
-        .orderBy(F.desc("fanout"), "id")
+        .orderBy(F.desc("fanout"), F.desc("degree"), "id")
         .limit(MOST_SPLIT)
         .select("id", F.ceil(F.col("fanout") / F.lit(hot_chunk)).cast("int").alias("buckets"))
     )
     vertex_table = totals.join(split, "id", "left").select(
-        "id", "degree", F.coalesce("buckets", F.lit(1)).alias("buckets")
+        "id", "degree", F.when(F.col("fanout") > hot_chunk, F.coalesce("buckets", F.lit(1))).otherwise(1).alias("buckets")
     )
     pair_links = pairs.join(split.withColumnRenamed("id", "src"), "src", "left").select(
         "src",
@@ -147,15 +148,7 @@ def prepare_graph(edges: DataFrame, hot_chunk: int = DEFAULT_HOT_CHUNK) -> RankG
         "dst",
         "copies",
     )
-    # One base link per vertex (bucket -1, to itself) carries the vertex's own
-    # row through the same join as its real links.
-    base_links = vertex_table.select(
-        F.col("id").alias("src"),
-        F.lit(BASE_BUCKET).alias("bucket"),
-        F.col("id").alias("dst"),
-        F.lit(0).cast("bigint").alias("copies"),
-    )
-    return RankGraph(links=pair_links.unionByName(base_links), vertex_table=vertex_table)
+    return RankGraph(links=pair_links, vertex_table=vertex_table)
 
 
 def cache_graph(graph: RankGraph, partitions: int) -> RankGraph:
@@ -177,7 +170,8 @@ def initial_ranks(graph: RankGraph) -> DataFrame:
     """Round 0: every vertex at rank 1.0 (with its degree and bucket count)."""
     return graph.vertex_table.select(
         "id",
-        F.lit(1.0).alias("rank"),
+        # Always 1.0. Reading all columns lets this round share the totals with the others.
+        F.when(F.col("degree") + F.col("buckets") > 0, 1.0).otherwise(0.0).alias("rank"),
         "degree",
         "buckets",
         F.lit(None).cast("double").alias("moved"),
@@ -212,16 +206,19 @@ def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
 def incoming_sums(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """Sum of contributions per vertex, with a row for every vertex of ``ranks``.
 
-    Each rank row is read once: its bucket rows meet its links, and its base
-    row meets its base link, in one join. The base row carries a zero
+    Each rank row is read once: its bucket rows meet its links in an outer join,
+    which also keeps its base row. The base row carries a zero
     contribution, the vertex's degree and bucket count and its rank before
     the round (``previous``), so one grouped sum gives every vertex all it
     needs for the next round without another join.
     """
-    joined = graph.links.join(_sender_rows(ranks, True), ["src", "bucket"])
+    # A bucket of a split source can be empty too; nothing comes of it.
+    joined = graph.links.join(_sender_rows(ranks, True), ["src", "bucket"], "right").filter(
+        F.col("dst").isNotNull() | (F.col("bucket") == BASE_BUCKET)
+    )
     base = F.col("bucket") == BASE_BUCKET
     sent = joined.select(
-        F.col("dst").alias("id"),
+        F.when(base, F.col("src")).otherwise(F.col("dst")).alias("id"),
         F.when(base, F.lit(0.0))
         .otherwise(F.col("sender_rank") / F.col("degree") * F.col("copies"))
         .alias("contribution"),

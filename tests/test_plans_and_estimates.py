@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from followrank.operators import approx, profile, ranking, topk
 from followrank.operators.graph import follow_edges
+from followrank.plans import reports
 from followrank.sources.tables import read_follow_edges
 from tests.graphs import MIXED, edges_frame
 
@@ -119,3 +120,15 @@ def test_rounds_share_one_shuffle_of_links(spark):
     by_source = [line for line in final.splitlines() if "Exchange hashpartitioning(src" in line and "bucket" in line]
     assert sum("ReusedExchange" in line for line in by_source) == 2
     assert sum("ReusedExchange" not in line for line in by_source) == 4  # the ranks of three rounds, and the links
+
+
+def test_a_ranking_reads_the_graph_once(spark, tiny_tables):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for query in (reports.top_ranks, reports.pagerank, reports.pagerank_history, reports.incoming_rank):
+            assert plan_text(query(spark, tiny_tables)).split("== Physical Plan ==")[-1].count("FileScan parquet") == 1, query
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
