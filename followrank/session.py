@@ -62,3 +62,10 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     saved = kept.checkpoint(eager=True)
     kept.unpersist()
     return saved
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` saved in the shared checkpoint folder and read back, for steps that use it more than once."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
