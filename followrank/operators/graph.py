@@ -91,11 +91,12 @@ def pair_counts(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def adjacency_lists(edges: DataFrame) -> DataFrame:
+def adjacency_lists(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """For every vertex, the ascending list of users it follows, repeats kept.
 
     Vertices that follow nobody get an empty array. One follower's list is one
-    output row, so one task holds all that follower's followings.
+    output row, so one task holds all that follower's followings. With
+    ``partitions``, the result has that many, placed by id, and only edges move.
     """
     ends = F.explode(
         F.array(
@@ -103,8 +104,6 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
             F.struct(F.col("dst").alias("id"), F.lit(None).cast("bigint").alias("following")),
         )
     ).alias("e")
-    return (
-        edges.select(ends)
-        .groupBy("e.id")
-        .agg(F.sort_array(F.collect_list("e.following")).alias("followings"))
-    )
+    rows = edges.select(ends).select("e.id", "e.following")
+    placed = rows.repartition(partitions, "id") if partitions else rows
+    return placed.groupBy("id").agg(F.sort_array(F.collect_list("following")).alias("followings"))

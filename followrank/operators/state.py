@@ -29,9 +29,9 @@ def initial_state(adjacency: DataFrame) -> DataFrame:
     return adjacency.select("id", F.lit(1.0).alias("rank"), "followings")
 
 
-def initial_state_from_edges(edges: DataFrame) -> DataFrame:
-    """Round 0 straight from (src, dst) edges."""
-    return initial_state(adjacency_lists(edges))
+def initial_state_from_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round 0 straight from (src, dst) edges, in ``partitions`` placed by id if given."""
+    return initial_state(adjacency_lists(edges, partitions))
 
 
 def state_contributions(state: DataFrame) -> DataFrame:

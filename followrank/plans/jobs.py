@@ -81,7 +81,7 @@ def preprocess_snapshot(
     """
     edges = validated_edges(spark, path)
     try:
-        write_first_state(initial_state_from_edges(edges), root, partitions)
+        write_first_state(initial_state_from_edges(edges, partitions), root, None)
     finally:
         edges.unpersist()
     return read_state(spark, iteration_path(root, 0))
@@ -130,8 +130,11 @@ def _record(spark: SparkSession, root: str, iteration: int | None) -> None:
     fs.write_text_file(spark, f"{root.rstrip('/')}/{ROUNDS_FILE}", "none\n" if iteration is None else f"{iteration}\n")
 
 
-def write_first_state(state: DataFrame, root: str, partitions: int = DEFAULT_PARTITIONS) -> None:
-    """Begin a run: from here on, snapshots of earlier runs under root no longer count."""
+def write_first_state(state: DataFrame, root: str, partitions: int | None = DEFAULT_PARTITIONS) -> None:
+    """Begin a run: from here on, snapshots of earlier runs under root no longer count.
+
+    The snapshot has a file for each of ``partitions``, or of the frame's own if None.
+    """
     _record(state.sparkSession, root, None)
     write_state(state, iteration_path(root, 0), partitions)
     _record(state.sparkSession, root, 0)

@@ -44,7 +44,7 @@ SELECT concat(id, chr(9), '1.0 ', followings) AS value FROM adj"""
 def rank_state_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the round-0 state of follows as snapshot text (16 files by id) and return its lines."""
     target = work_dir(spark, "round-0-state")
-    write_state(state.initial_state_from_edges(read_follow_edges(spark, tables_dir)), target)
+    write_state(state.initial_state_from_edges(read_follow_edges(spark, tables_dir), DEFAULT_PARTITIONS), target, None)
     return spark.read.text(target)
 
 
@@ -68,7 +68,7 @@ def save_history(
 
     Each round reads the previous snapshot from disk. Returns (iteration, id, rank).
     """
-    jobs.write_first_state(state.initial_state_from_edges(edges), root, partitions)
+    jobs.write_first_state(state.initial_state_from_edges(edges, partitions), root, None)
     for t in range(rounds):
         jobs.iterate_snapshot(spark, root, t, damping, partitions)
     return jobs.run_history(spark, root)
@@ -198,8 +198,8 @@ def incremental_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks after three rounds over follows plus accepted imports, updated from a saved run.
 
     The run over ``follows`` alone is saved first as its per-round history;
-    the update then recomputes only the users the new edges can reach in
-    each round (see :mod:`followrank.operators.incremental`).
+    in each round, only users whom the new edges changed then pass on the
+    difference (see :mod:`followrank.operators.incremental`).
     """
     root = work_dir(spark, "incremental")
     old_edges = read_follow_edges(spark, tables_dir)
