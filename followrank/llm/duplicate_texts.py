@@ -1,9 +1,9 @@
 """Exact duplicates by progressive refinement: length, then a prefix hash, then a full hash.
 
 Texts count as equal when they are identical once all blanks are deleted.
-One scan takes each text's length and the hash of its first characters. Only
-documents whose length and prefix are shared are read in full and hashed;
-everything else is already known to be unique.
+One scan takes each text's length without blanks and the hash of its first
+characters. Only documents that share both are hashed in full; all others
+are already known to be unique.
 """
 
 from __future__ import annotations

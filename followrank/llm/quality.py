@@ -28,6 +28,9 @@ COUNTED_PASSAGES = 2048
 #: Labelled documents that the model learns from, at most.
 TRAINING_DOCS = 6000
 
+#: Bytes of text in these documents together, at most. Their passages take about a third of that on the driver.
+TRAINING_BYTES = 256 << 20
+
 HIDDEN, ATTENTION = 24, 16
 STEPS, BATCH, RATE = 1200, 128, 0.01
 
@@ -116,16 +119,33 @@ def train(passages: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Mode
     return m
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> Model:
-    """Learn from ``labels (doc_id, quality)``, on at most ``training_docs`` documents with their whole texts."""
+def _beyond(sizes: list[int], most: int) -> list[bool]:
+    """Which documents to leave out so that the others hold at most ``most`` bytes; one that doesn't fit is passed over."""
+    left_out, held = [], 0
+    for size in sizes:
+        left_out.append(held + size > most)
+        held += 0 if left_out[-1] else size
+    return left_out
+
+
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS, training_bytes: int = TRAINING_BYTES
+) -> Model:
+    """Learn from ``labels (doc_id, quality)``, on documents with their whole texts.
+
+    At most ``training_docs`` documents are drawn; those that would take their
+    texts over ``training_bytes`` in all are left out.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [passage_features(t).astype("<f4").tobytes() for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1), batch.column(2)], ["rows", "label", "id"])
 
-    sample = labelled_sample(docs, labels, "quality", training_docs)
-    encoded = sample.select("text", "label", F.xxhash64("id").alias("id")).mapInArrow(encode, "rows binary, label double, id long")
+    sample = labelled_sample(docs, labels, "quality", training_docs).withColumn("id", F.xxhash64("id"))
+    sizes = sorted(sample.select("id", F.octet_length("text")).collect())  # no more rows than documents drawn
+    over = [row[0] for row, out in zip(sizes, _beyond([size for _, size in sizes], training_bytes)) if out]
+    encoded = sample.filter(~F.col("id").isin(over)).select("text", "label", "id").mapInArrow(encode, "rows binary, label double, id long")
     found = sorted(encoded.collect(), key=lambda r: r["id"])
     bags = [np.frombuffer(r["rows"], "<f4").reshape(-1, FEATURES).astype(float) for r in found]
     return train(bags, np.array([r["label"] for r in found]))
