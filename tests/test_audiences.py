@@ -63,6 +63,13 @@ def test_busy_users_are_split_without_loss(spark):
         assert sorted(operator(edges, most_paths=25).collect()) == sorted(operator(edges).collect())
 
 
+def test_suggestions_leave_out_known_users_at_the_cut(spark):
+    # User 1 follows 2 and the largest ids that 2 follows; the next five are left to suggest.
+    pairs = [(i, 2) for i in range(1, 21)] + [(2, 1)] + [(i, 1) for i in range(14, 21)]
+    got = sorted(tuple(r) for r in audiences.follow_suggestions(edges_frame(spark, pairs)).collect() if r["user_id"] == 1)
+    assert got == [(1, p, 14 - p, 1) for p in range(1, 6)]
+
+
 def picked(pairs: list[tuple[int, int]], picks: int) -> list[tuple]:
     members = defaultdict(set)
     for user, follower in pairs:
