@@ -70,6 +70,13 @@ def test_suggestions_leave_out_known_users_at_the_cut(spark):
     assert got == [(1, p, 14 - p, 1) for p in range(1, 6)]
 
 
+def test_equal_likeness_goes_to_the_larger_id(spark):
+    # User 9 follows 20 users; those with another follower too are less alike.
+    pairs = [(i, 9) for i in range(10, 30)] + [(i, 100 + i) for i in range(24, 30)]
+    got = sorted(tuple(r)[:3] for r in audiences.lookalike_audiences(edges_frame(spark, pairs)).collect() if r["user_id"] == 10)
+    assert got == [(10, p, 24 - p) for p in range(1, 6)]
+
+
 def picked(pairs: list[tuple[int, int]], picks: int) -> list[tuple]:
     members = defaultdict(set)
     for user, follower in pairs:
