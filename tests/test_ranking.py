@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from followrank.operators import graph, ranking, state, topk
+from followrank.operators import graph, rank_blocks, ranking, state, topk
 from followrank.operators.graph import follow_edges
 from tests.graphs import (
     CHAIN,
@@ -233,3 +233,27 @@ def test_long_history_matches_exact(spark):
     exact = exact_pagerank(MIXED, rounds=8)
     for v, value in exact.items():
         assert by_round[8][v] == pytest.approx(float(value), abs=1e-12)
+
+
+def test_rounds_in_blocks_match_exact(spark):
+    # Several pieces and segments, repeated and self follows, and one user whom everyone follows.
+    pairs = [(u, f) for f in range(1, 60) for u in (7, (f * 5) % 61, (f * f) % 67)] + [(3, 2)] * 4 + [(9, 9)]
+    graph = rank_blocks.rank_blocks(edges(spark, pairs), piece_users=6, block_links=25)
+    assert graph.segments > 2 and graph.pieces > graph.segments
+    ranks = rank_blocks.first_ranks(graph, 0.85)
+    for _ in range(3):
+        ranks = rank_blocks.next_ranks(graph, ranks, 0.85, compare=True)
+    exact, before = exact_pagerank(pairs, rounds=3), exact_pagerank(pairs, rounds=2)
+    got = ranks_of(rank_blocks.ranked_users(graph, ranks))
+    assert got == {v: pytest.approx(float(r), abs=1e-12) for v, r in exact.items()}
+    moved = max(r["moved"] for r in ranks.collect())
+    assert moved == pytest.approx(float(max(abs(exact[v] - before[v]) for v in exact)), abs=1e-12)
+    # A round moves ranks and sums, not links: nothing that it moves has a row for each user or link.
+    assert ranks.count() == graph.pieces
+    graph.release()
+
+
+def test_long_runs_of_an_empty_graph_give_no_rows(spark):
+    empty = edges(spark, [])
+    assert ranking.pagerank(empty, 12).collect() == []
+    assert ranking.pagerank_converged(empty).collect() == []
