@@ -257,3 +257,12 @@ def test_long_runs_of_an_empty_graph_give_no_rows(spark):
     empty = edges(spark, [])
     assert ranking.pagerank(empty, 12).collect() == []
     assert ranking.pagerank_converged(empty).collect() == []
+
+
+def test_saved_graph_gives_its_history_with_split_followers(spark):
+    pairs = [(u, 1) for u in range(2, 40)] + [(1, u) for u in range(2, 30)] + [(5, 1), (5, 1)]
+    graph = ranking.saved_graph(edges(spark, pairs), hot_chunk=5)
+    assert graph.links.filter("src = 1").select("bucket").distinct().count() > 1
+    history = {(r["iteration"], r["id"]): r["rank"] for r in ranking.graph_history(graph, 3).collect()}
+    graph.release()
+    assert history == {(t, v): pytest.approx(float(r), abs=1e-12) for t in range(4) for v, r in exact_pagerank(pairs, t).items()}
