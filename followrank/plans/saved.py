@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from followrank.functions.text import field
 from followrank.operators import imports, ranking, state, topk
 from followrank.operators.graph import follow_edges
-from followrank.operators.incremental import update_ranks
+from followrank.operators.incremental import SavedRanks
 from followrank.plans import jobs
 from followrank.plans.reports import PAGERANK_HISTORY_SQL
 from followrank.session import work_dir
@@ -201,15 +201,11 @@ def incremental_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     in each round, only users whom the new edges changed then pass on the
     difference (see :mod:`followrank.operators.incremental`).
     """
-    root = work_dir(spark, "incremental")
-    old_edges = read_follow_edges(spark, tables_dir)
-    ranking.pagerank_history(old_edges, 3, 0.85).select("iteration", "id", "rank").write.parquet(
-        f"{root}/history"
-    )
-    history = spark.read.parquet(f"{root}/history")
+    ranked = SavedRanks(read_follow_edges(spark, tables_dir), 3, 0.85)
     accepted = imports.accepted_imports(read_table(spark, tables_dir, "follow_imports"))
-    new_edges = follow_edges(accepted.select("user_id", "follower_id"))
-    return update_ranks(history, old_edges, new_edges, 3, 0.85).select("id", "rank")
+    ranks = ranked.updated(follow_edges(accepted.select("user_id", "follower_id"))).select("id", "rank")
+    ranked.release()
+    return ranks
 
 
 # The lines of rounds 0 to 3 with their place: the Hadoop hash partitioner (16 reducers) names an id's part-r file.
