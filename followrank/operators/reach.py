@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followrank.operators.ranking import DEFAULT_HOT_CHUNK, cache_graph, prepare_graph
+from followrank.operators.ranking import DEFAULT_HOT_CHUNK, saved_graph
 from followrank.session import written
 
 # Bits of a long that can stand for messages.
@@ -27,9 +27,9 @@ def message_reach(edges: DataFrame, starts: list[int], hot_chunk: int = DEFAULT_
     if len(starts) > MOST_MESSAGES:
         raise ValueError(f"at most {MOST_MESSAGES} messages can spread at once")
     spark = edges.sparkSession
-    follows = edges.filter("src <> dst").select(F.col("dst").alias("src"), F.col("src").alias("dst")).distinct()
-    graph = cache_graph(prepare_graph(follows, hot_chunk), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Few users have more than one bucket; see prepare_graph.
+    # Repeated follows become one link there.
+    graph = saved_graph(edges.filter("src <> dst").select(F.col("dst").alias("src"), F.col("src").alias("dst")), hot_chunk)
+    # Few users have more than one bucket; see the ranking module.
     wide = F.broadcast(graph.vertex_table.filter("buckets > 1").select("id", "buckets"))
     state = spark.createDataFrame([(s, 0, 1 << i) for i, s in enumerate(starts)], "id long, seen long, fresh long")
     rows: list[tuple[int, int, int, int]] = []

@@ -57,6 +57,21 @@ def busy_graph() -> list[tuple[int, int]]:
     return pairs + [(drawn.randrange(120), drawn.randrange(120)) for _ in range(400)]
 
 
+def test_messages_spread_over_follows_that_are_grouped_once(spark, monkeypatch):
+    """A second grouping in the same tasks would hold all their follows in memory twice."""
+    given = []
+
+    def graph_of(edges, hot_chunk):
+        given.append(edges._jdf.queryExecution().optimizedPlan().toString())
+        return saved_graph(edges, hot_chunk)
+
+    saved_graph = reach.saved_graph
+    monkeypatch.setattr(reach, "saved_graph", graph_of)
+    got = reach.message_reach(edges_frame(spark, [(1, 2), (1, 2), (2, 3), (1, 1), (3, 4), (3, 2)]), [1]).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, 1, 1), (1, 2, 1, 2), (1, 3, 1, 3)]
+    assert len(given) == 1 and "Aggregate" not in given[0]
+
+
 def test_busy_users_are_split_without_loss(spark):
     edges = edges_frame(spark, busy_graph())
     for operator in (audiences.follow_suggestions, audiences.audience_cohesion, audiences.lookalike_audiences):
