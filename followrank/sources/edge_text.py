@@ -19,8 +19,8 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     Spark splits large files into blocks. Lines of one block are contiguous
     within one scan partition, so a line's number is the count of lines in
     earlier blocks of its file plus its offset inside its block. The
-    per-block counts are one small aggregation (one row per block), and no
-    step orders whole files.
+    per-block counts are one small aggregation (one row per block) that every
+    task gets whole, so no line moves and no step orders whole files.
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
@@ -40,7 +40,7 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         "first_mark",
         F.coalesce(F.sum("block_lines").over(by_file), F.lit(0)).alias("lines_before"),
     )
-    return raw.join(blocks, ["file_name", "block_start"]).select(
+    return raw.join(F.broadcast(blocks), ["file_name", "block_start"]).select(
         "file_name",
         (F.col("lines_before") + F.col("row_mark") - F.col("first_mark") + 1).alias("line_no"),
         "line",

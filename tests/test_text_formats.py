@@ -151,6 +151,20 @@ def test_result_file_is_one_file_best_first(spark, tmp_path):
     assert read_ranks(spark, target).count() == 0
 
 
+def test_numbering_lines_moves_none_of_them(spark, tmp_path):
+    from followrank.sources.edge_text import read_text_lines
+
+    (tmp_path / "a.txt").write_text("x\ny\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_text_lines(spark, str(tmp_path))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in lines.select("line_no", "line").orderBy("line_no").collect()] == [(1, "x"), (2, "y")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def _hadoop_part(spark, key: int, parts: int) -> int:
     """What Hadoop's own partitioner says."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop
