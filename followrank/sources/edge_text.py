@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from followrank.functions.text import edge_follower, edge_reject_reason, edge_user, fail_unless
+from followrank.functions.text import edge_reject_reason, fail_unless, fields, parse_long, with_parsed
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -75,11 +75,11 @@ def parse_edge_lines(
     are given. ``keep`` lists input columns to carry through.
     """
     keep = list(keep or [])
-    user = edge_user(line)
-    follower = edge_follower(line)
-    valid = user.isNotNull() & follower.isNotNull()
-    checked = lines.filter(fail_unless(valid, _bad_line_message(line, file_name, line_no)))
-    return checked.select(*keep, user.alias("user_id"), follower.alias("follower_id"))
+    split = with_parsed(lines, _fields=fields(line))
+    parsed = with_parsed(split, _user=parse_long(F.get("_fields", F.lit(0))), _follower=parse_long(F.get("_fields", F.lit(1))))
+    valid = F.col("_user").isNotNull() & F.col("_follower").isNotNull()
+    checked = parsed.filter(fail_unless(valid, _bad_line_message(line, file_name, line_no)))
+    return checked.select(*keep, F.col("_user").alias("user_id"), F.col("_follower").alias("follower_id"))
 
 
 def read_edge_list(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -19,11 +19,12 @@ from followrank.sources import fs
 from followrank.functions.text import (
     decode_id_list,
     fail_unless,
-    field,
+    fields,
     format_rank_line,
     format_state_line,
     parse_double,
     parse_long,
+    with_parsed,
 )
 
 DEFAULT_PARTITIONS = 16
@@ -38,6 +39,12 @@ def _message(kind: str, line: str, file_name: str | None) -> F.Column:
     return F.concat(*parts)
 
 
+def _parsed(lines: DataFrame, line: str, **more: F.Column) -> DataFrame:
+    """``lines`` with their id and rank, null where malformed, and ``more`` columns of their ``_fields``."""
+    split = with_parsed(lines, _fields=fields(line))
+    return with_parsed(split, _id=parse_long(F.get("_fields", F.lit(0))), _rank=parse_double(F.get("_fields", F.lit(1))), **more)
+
+
 def parse_state_lines(
     lines: DataFrame, line: str = "line", file_name: str | None = None, keep: list[str] | None = None
 ) -> DataFrame:
@@ -47,12 +54,10 @@ def parse_state_lines(
     empty array. A missing list, an empty entry or a non-numeric entry fails.
     """
     keep = list(keep or [])
-    id_col = parse_long(field(line, 0))
-    rank = parse_double(field(line, 1))
-    ids = decode_id_list(field(line, 2))
-    valid = id_col.isNotNull() & rank.isNotNull() & ids.isNotNull()
-    return lines.filter(fail_unless(valid, _message("state", line, file_name))).select(
-        *keep, id_col.alias("id"), rank.alias("rank"), ids.alias("followings")
+    parsed = _parsed(lines, line, _ids=decode_id_list(F.get("_fields", F.lit(2))))
+    valid = F.col("_id").isNotNull() & F.col("_rank").isNotNull() & F.col("_ids").isNotNull()
+    return parsed.filter(fail_unless(valid, _message("state", line, file_name))).select(
+        *keep, F.col("_id").alias("id"), F.col("_rank").alias("rank"), F.col("_ids").alias("followings")
     )
 
 
@@ -61,11 +66,9 @@ def parse_rank_lines(
 ) -> DataFrame:
     """Rank or state lines as (id, rank); fields after the second are not decoded."""
     keep = list(keep or [])
-    id_col = parse_long(field(line, 0))
-    rank = parse_double(field(line, 1))
-    valid = id_col.isNotNull() & rank.isNotNull()
-    return lines.filter(fail_unless(valid, _message("rank", line, file_name))).select(
-        *keep, id_col.alias("id"), rank.alias("rank")
+    valid = F.col("_id").isNotNull() & F.col("_rank").isNotNull()
+    return _parsed(lines, line).filter(fail_unless(valid, _message("rank", line, file_name))).select(
+        *keep, F.col("_id").alias("id"), F.col("_rank").alias("rank")
     )
 
 

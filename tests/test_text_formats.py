@@ -165,6 +165,16 @@ def test_numbering_lines_moves_none_of_them(spark, tmp_path):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_each_state_line_is_parsed_once(spark, tmp_path):
+    from followrank.sources.snapshots import read_state
+
+    (tmp_path / "part-0").write_text("1\t1.0 2,3,\n")
+    state = read_state(spark, str(tmp_path))
+    plan = state._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
+    assert [tuple(r) for r in state.collect()] == [(1, 1.0, [2, 3])]
+
+
 def _hadoop_part(spark, key: int, parts: int) -> int:
     """What Hadoop's own partitioner says."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop
