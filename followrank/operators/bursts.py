@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from followrank.operators.groups import join_groups
+from followrank.session import written
 
 
 def follow_bursts(follows: DataFrame, least: int = 2) -> DataFrame:
@@ -22,9 +23,14 @@ def follow_bursts(follows: DataFrame, least: int = 2) -> DataFrame:
     ``followers`` counts each follower once, ``follows`` every row.
     """
     hour = F.floor(F.unix_seconds("sent_at") / 3600).alias("hour")
-    pairs = follows.groupBy("user_id", hour, "follower_id").agg(
-        F.min("sent_at").alias("first"), F.max("sent_at").alias("last"), F.count(F.lit(1)).alias("follows")
+    # Saved, since the hours, their bursts and the number of follows all come from these sums.
+    pairs = written(
+        follows.groupBy("user_id", hour, "follower_id").agg(
+            F.min("sent_at").alias("first"), F.max("sent_at").alias("last"), F.count(F.lit(1)).alias("follows")
+        ),
+        "hourly-follows",
     )
+    total = pairs.agg(F.sum("follows")).first()[0] or 0
     hours = pairs.groupBy("user_id", "hour").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("follows").alias("size")
     )
@@ -35,7 +41,7 @@ def follow_bursts(follows: DataFrame, least: int = 2) -> DataFrame:
         "user_id", "hour", "size", F.last("opens", ignorenulls=True).over(in_order).alias("first_sent")
     )
     return (
-        join_groups(pairs, placed, ["user_id", "hour"], "size", follows.count())
+        join_groups(pairs, placed, ["user_id", "hour"], "size", total)
         .groupBy("user_id", "first_sent", "follower_id")
         .agg(F.max("last").alias("last"), F.sum("follows").alias("follows"))
         .groupBy("user_id", "first_sent")

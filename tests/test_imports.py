@@ -140,3 +140,13 @@ def test_follower_counts_survive_a_restart(spark, tmp_path):
     imports_stream.run_follower_counts(spark, source, root)
     got = {r["user_id"]: r["followers"] for r in imports_stream.follower_counts_table(spark, root).collect()}
     assert got == {10: 1, 11: 1, 30: 2}
+
+
+def test_each_uploaded_line_is_parsed_once(spark):
+    from followrank.operators.imports import checked
+
+    rows = checked(spark.createDataFrame([("1 2 x",), ("1",), (None,), ("1 b",)], "line string"))
+    assert rows.filter("reason IS NULL")._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
+    assert rows.columns == ["line", "reason", "user_id", "follower_id"]
+    want = [("1 2 x", None, 1, 2), ("1", "too_few_fields", None, None), (None, "null_line", None, None), ("1 b", "not_an_integer", None, None)]
+    assert [tuple(r) for r in rows.collect()] == want
