@@ -7,7 +7,7 @@ long runs use the flat graph in :mod:`followrank.operators.ranking`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followrank.operators.graph import adjacency_lists
@@ -77,6 +77,25 @@ def state_step(
     )
 
 
+def placed_state_step(state: DataFrame, part: Column, partitions: int, damping: float = DEFAULT_DAMPING) -> DataFrame:
+    """:func:`state_step` with a column ``part``, a function of the id, whose equal values share one of ``partitions``.
+
+    Lists move once, to where they are to be saved, and the new ranks meet them there.
+    """
+    check_damping(damping)
+    sums = state_contributions(state).groupBy(F.col("dst").alias("id")).agg(F.sum("contribution").alias("incoming"))
+    rows = state.select("id", "followings").unionByName(sums, allowMissingColumns=True).select(part.alias("part"), "*")
+    met = rows.repartition(partitions, "part").groupBy("part", "id").agg(
+        F.first("followings", ignorenulls=True).alias("followings"), F.max("incoming").alias("incoming")
+    )
+    return met.select(
+        "part",
+        "id",
+        damped(F.coalesce(F.col("incoming"), F.lit(0.0)), damping).alias("rank"),
+        F.sort_array(F.coalesce(F.col("followings"), F.array().cast(EMPTY_IDS))).alias("followings"),
+    )
+
+
 def edge_contributions(edges: DataFrame) -> DataFrame:
     """Round-0 contributions per edge: (src, dst, 1.0 / out-degree of src), repeats kept.
 

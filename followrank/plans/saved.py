@@ -24,6 +24,7 @@ from followrank.sources.edge_text import read_text_lines
 from followrank.sources.snapshots import (
     DEFAULT_PARTITIONS,
     ITERATION_PATTERN,
+    hadoop_partition,
     parse_rank_lines,
     parse_state_lines,
     read_ranks,
@@ -238,7 +239,7 @@ def legacy_layout_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         # Lists and contributions both come from these lines, which are parsed once.
         previous = read_state(spark, jobs.iteration_path(root, t)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write(state.state_step(previous), t + 1)
+            write(state.placed_state_step(previous, hadoop_partition("id", DEFAULT_PARTITIONS), DEFAULT_PARTITIONS), t + 1)
         finally:
             previous.unpersist()
     lines = read_text_lines(spark, f"{root}/iteration-*").select(

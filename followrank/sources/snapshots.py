@@ -157,15 +157,15 @@ def write_legacy_state(
     written in ascending order. Spark writes one file per partition under
     ``staging`` (a folder the caller creates for this call and may remove
     afterwards); the files are then moved into place. ``path`` must not
-    exist yet.
+    exist yet. A state that has a column ``part`` is already placed by it.
     """
     spark = state.sparkSession
     if fs.exists(spark, path):
         raise FileExistsError(f"{path} exists; legacy snapshots are written to a new folder")
+    if "part" not in state.columns:
+        state = state.withColumn("part", hadoop_partition("id", partitions)).repartition(partitions, "part")
     (
-        state.withColumn("part", hadoop_partition("id", partitions))
-        .repartition(partitions, "part")
-        .sortWithinPartitions("part", "id")
+        state.sortWithinPartitions("part", "id")
         .select("part", format_state_line("id", "rank", "followings").alias("value"))
         .write.partitionBy("part")
         .text(staging)

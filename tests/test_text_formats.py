@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from followrank.sources.edge_text import parse_edge_lines, read_edge_list, read_text_lines
 from followrank.sources.snapshots import (
@@ -214,3 +215,17 @@ def test_legacy_layout_holds_every_round(spark, tmp_path):
         want[t, -1] = ("part-r-00015", 1, pytest.approx(ranks[-1]), ",")
         ranks = {-1: 0.15 + 0.85 * (ranks[big] + ranks[16] / 2), 16: 0.15, big: 0.15 + 0.85 * ranks[16] / 2}
     assert got == want
+
+
+def test_placed_round_keeps_each_part_together_and_moves_lists_once(spark):
+    from followrank.operators.state import placed_state_step, state_step
+
+    rows = [(1, 1.0, [2, 3, 2]), (2, 0.5, [1]), (3, 2.0, []), (20, 1.0, [20, 1, 99])]
+    state = spark.createDataFrame(rows, "id bigint, rank double, followings array<bigint>")
+    placed = placed_state_step(state, F.col("id") % 3, 4)
+    # One move for the sums of ranks, one for lists and sums together.
+    assert placed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    got = {r["id"]: (pytest.approx(r["rank"]), r["followings"]) for r in placed.collect()}
+    assert got == {r["id"]: (r["rank"], r["followings"]) for r in state_step(state).collect()}
+    homes = {tuple(r) for r in placed.select("part", F.spark_partition_id()).collect()}
+    assert sorted(part for part, _ in homes) == [0, 1, 2]
