@@ -6,8 +6,7 @@ modularity). Then each community counts as one user and the same is done again,
 until no communities join. In every round a random half of the users may move, so
 that two of them can't swap places for ever.
 
-Links of widely followed users are dealt into buckets as for ranking. Each round is
-saved, and only the number of moves comes back to the caller.
+Ties stay where they are while users move, as ``community_moves`` describes.
 """
 
 from __future__ import annotations
@@ -15,60 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from followrank.operators.community_moves import settled_communities
 from followrank.operators.groups import join_groups
-from followrank.operators.ranking import DEFAULT_HOT_CHUNK, prepare_graph
-from followrank.session import written
+from followrank.operators.ranking import DEFAULT_HOT_CHUNK
 
 DEFAULT_ROUNDS = 12
 DEFAULT_LEVELS = 4
 
 
-def _with_volumes(members: DataFrame, total: int) -> DataFrame:
-    """``members`` with the ``volume`` of their community: the ties of all who belong to it."""
-    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    return join_groups(members, volumes, ["community"], "volume", total)
-
-
-def _settled(links: DataFrame, nodes: DataFrame, total: int, rounds: int) -> DataFrame:
-    """(id, degree, buckets, community) once nobody gains by moving, or after ``rounds`` rounds."""
-    state = written(nodes.select("id", "degree", "buckets", F.col("id").alias("community")), "communities")
-    still = 0
-    for t in range(rounds):
-        now = written(_with_volumes(state, total), "community-volumes")
-        sending = now.select(
-            F.col("id").alias("src"), "community", "volume", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket")
-        )
-        offered = links.join(sending, ["src", "bucket"]).select(
-            F.col("dst").alias("id"), "community", "volume", "copies", F.col("dst_degree").alias("degree"), F.lit(0).alias("buckets")
-        )
-        # A user's own row keeps the present community among the choices; only own rows have buckets.
-        own = now.select("id", "community", "volume", F.lit(0).cast("long").alias("copies"), "degree", "buckets")
-        choices = offered.unionByName(own).groupBy("id", "community").agg(
-            F.sum("copies").alias("ties"), *(F.max(c).alias(c) for c in ("volume", "degree", "buckets"))
-        )
-        home = F.col("buckets") > 0
-        others = F.col("volume") - F.when(home, F.col("degree")).otherwise(0)
-        gain = F.col("ties") - F.col("degree").cast("double") * others / F.lit(float(total))
-        best = choices.groupBy("id").agg(
-            F.max(F.struct(gain.alias("gain"), home.alias("home"), "community")).alias("best"),
-            F.max(F.when(home, F.col("community"))).alias("present"),
-            F.max("degree").alias("degree"),
-            F.max("buckets").alias("buckets"),
-        )
-        # Within two rounds everyone may move once.
-        may_move = F.pmod(F.xxhash64("id", F.lit(t // 2)) + t, F.lit(2)) == 0
-        community = F.when(may_move, F.col("best.community")).otherwise(F.col("present"))
-        moved = written(
-            best.select("id", "degree", "buckets", community.alias("community"), (community != F.col("present")).alias("moved")),
-            "communities",
-        )
-        state = moved.drop("moved")
-        still = still + 1 if moved.filter("moved").isEmpty() else 0
-        if still == 2:
-            break
-    return state
-
-
 def follow_communities(
     edges: DataFrame, rounds: int = DEFAULT_ROUNDS, levels: int = DEFAULT_LEVELS, hot_chunk: int = DEFAULT_HOT_CHUNK
 ) -> DataFrame:
@@ -79,42 +32,26 @@ def follow_communities(
     between two members, each from both ends. Repeated follows count once and
     self-follows don't count.
     """
-    pairs = edges.filter("src <> dst").distinct()
-    both = pairs.select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e"))
-    graph = prepare_graph(both.select("e.src", "e.dst"), hot_chunk)
-    nodes = written(graph.vertex_table, "community-nodes")
-    total = nodes.agg(F.sum("degree")).first()[0] or 0
-
-    def with_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
-        ends = nodes.select(F.col("id").alias("dst"), F.col("degree").alias("dst_degree"))
-        return written(join_groups(links, ends, ["dst"], "dst_degree", total), "community-links")
-
-    links = with_ends(graph.links, nodes)
-    members = nodes.select("id", "degree", F.col("id").alias("community"))
+    if hot_chunk < 1:
+        raise ValueError("hot_chunk must be at least 1")
+    # A follow and its other end differ in copies, so that repeated follows can be told from mutual ones.
+    there, back = F.struct("src", "dst", F.lit(1).alias("copies")), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(2).alias("copies"))
+    ties = edges.filter("src <> dst").select(F.explode(F.array(there, back)).alias("e")).select("e.*")
+    if ties.isEmpty():
+        return edges.sparkSession.createDataFrame([], "id long, community long, ties long, inside long")
+    found, names = [], None
     for _ in range(levels):
-        settled = _settled(links.filter("src <> dst"), nodes, total, rounds)
-        found = settled.select(F.col("id").alias("community"), F.col("community").alias("joined"))
-        sizes = members.groupBy("community").agg(F.sum("degree").alias("volume")).join(found, "community")
-        members = written(
-            join_groups(members, sizes, ["community"], "volume", total).select("id", "degree", F.col("joined").alias("community")),
-            "community-members",
-        )
-        # From here on each community is one node; ties inside it lead back to itself.
-        starts = settled.select(F.col("id").alias("src"), F.col("community").alias("from"), F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"))
-        ends = settled.select(F.col("id").alias("dst"), F.col("community").alias("to"), F.col("degree").alias("size"))
-        merged = written(
-            join_groups(links.join(starts, ["src", "bucket"]), ends, ["dst"], "size", total)
-            .groupBy(F.col("from").alias("src"), F.col("to").alias("dst"))
-            .agg(F.sum("copies").alias("copies")),
-            "merged-links",
-        )
-        before = nodes.count()
-        nodes = written(
-            merged.groupBy(F.col("src").alias("id")).agg(F.sum("copies").alias("degree")).withColumn("buckets", F.lit(1)), "community-nodes"
-        )
-        links = with_ends(merged.withColumn("bucket", F.lit(0)), nodes)
-        if nodes.count() == before:
+        # From the second level on each community is one node; ties inside it lead back to itself.
+        members, ties, count = settled_communities(ties, names, rounds, hot_chunk)
+        found.append((members, count))
+        names = members.select(F.col("place").alias("node"), "name")
+        if ties.select("src").distinct().count() == count:
             break
     inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("copies")).otherwise(0))
-    shares = links.groupBy(F.col("src").alias("community")).agg(F.sum("copies").alias("ties"), inside.alias("inside"))
-    return join_groups(members, shares, ["community"], "ties", total).select("id", "community", "ties", "inside")
+    shares = ties.groupBy(F.col("src").alias("node")).agg(F.sum("copies").alias("ties"), inside.alias("inside"))
+    groups = shares.join(names, "node").withColumnRenamed("name", "joined")
+    for members, count in reversed(found):
+        sizes = members.groupBy("community").agg(F.count("*").alias("members"))
+        groups = sizes.join(groups.withColumnRenamed("node", "community"), "community")
+        groups = join_groups(members, groups, ["community"], "members", count).select("node", "joined", "ties", "inside")
+    return groups.select(F.col("node").alias("id"), F.col("joined").alias("community"), "ties", "inside")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+from followrank.operators import community_moves
 from followrank.operators.communities import follow_communities
 from followrank.operators.graph import follow_edges
 from followrank.operators.groups import join_groups
 from followrank.plans import audiences
+from followrank.session import written
 from tests.graphs import edges_frame
 
 
@@ -39,6 +41,38 @@ def test_planted_communities_are_found_despite_a_celebrity(spark):
         assert (r["ties"], r["inside"]) == (sum(ends), len(inside))
 
 
+def test_rounds_move_users_not_ties(spark, monkeypatch):
+    """Ties that are ten times as many are kept once, and what a round saves doesn't grow with them."""
+    saved = []
+
+    def noted(df, label):
+        kept = written(df, label)
+        if label in ("communities", "community-volumes"):
+            saved.append(sum(len(r[c] or b"") for r in kept.collect() for c in "abcd"))
+        return kept
+
+    monkeypatch.setattr(community_moves, "written", noted)
+    draw = random.Random(5)
+    sizes = []
+    for follows in (4, 40):
+        pairs = [(u, user) for user in range(300) for u in draw.sample(range(300), follows)]
+        saved.clear()
+        follow_communities(follow_edges(edges_frame(spark, pairs)), rounds=2, levels=1)
+        sizes.append(max(saved))
+    assert sizes[1] < 2 * sizes[0]
+
+
+def test_communities_do_not_depend_on_segments_or_wide_users(spark, monkeypatch):
+    # Some follows are mutual, and some come twice.
+    pairs = _planted(users=12)
+    edges = follow_edges(edges_frame(spark, pairs + [(b, a) for a, b in pairs[::5]] + pairs[::7]))
+    whole = sorted(map(tuple, follow_communities(edges, rounds=4, levels=2).collect()))
+    monkeypatch.setattr(community_moves, "SMALL_SEGMENT_TIES", 100)
+    # With a chunk of 1 nearly every user is wide.
+    for hot_chunk in (1, 15, 1000):
+        assert sorted(map(tuple, follow_communities(edges, rounds=4, levels=2, hot_chunk=hot_chunk).collect())) == whole
+
+
 def test_every_user_has_a_community_named_by_its_leader(spark, tmp_path):
     # Two triangles, and a user who only follows themselves.
     pairs = [(1, 2), (2, 3), (3, 1), (1, 3), (11, 12), (12, 13), (13, 11), (11, 12), (20, 20)]
